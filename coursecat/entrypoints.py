@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursecat.operators import profile
 from coursecat.plans import courses as C
+from coursecat.plans import detail as D
+from coursecat.plans import estimates as X
+from coursecat.plans import listing as L
+from coursecat.plans import responses as A
+from coursecat.plans import worklist as W
 from coursecat.plans import providers as P
 from coursecat.plans import reports as R
 from coursecat.plans import runs as U
@@ -20,6 +25,7 @@ from coursecat.plans import trainers as T
 from coursecat.schemas import RAW_TABLES
 from coursecat.session import apply_runtime_conf
 from coursecat.sources.catalogue import Catalogue
+from coursecat.sources.landing import read_responses
 
 # Date used for trainer ages and open registrations when none is given.
 DEFAULT_AS_OF = dt.date(2026, 10, 1)
@@ -244,3 +250,104 @@ def raw_key_duplicates(spark, root) -> DataFrame:
 
 def raw_table_quality(spark, root) -> DataFrame:
     return profile.column_quality(_raw(spark, root))
+
+
+# ---- landed answers -------------------------------------------------------------
+def responses(spark, root) -> DataFrame:
+    return read_responses(spark, catalogue(spark, root).path("api_responses"))
+
+
+def usable_listing_pages(spark, root, start_row: int = 0) -> DataFrame:
+    return L.usable_listing_pages(responses(spark, root), start_row)
+
+
+def listing_documents(spark, root, start_row: int = 0) -> DataFrame:
+    return L.listing_documents(responses(spark, root), start_row)
+
+
+def _docs(spark, root, start_row: int = 0) -> DataFrame:
+    return L.listing_document_rows(responses(spark, root), start_row)
+
+
+def flatten_listing_courses(spark, root) -> DataFrame:
+    return L.flatten_listing_courses(_docs(spark, root))
+
+
+def flatten_training_areas(spark, root) -> DataFrame:
+    return L.flatten_training_areas(_docs(spark, root))
+
+
+def flatten_languages(spark, root) -> DataFrame:
+    return L.flatten_languages(_docs(spark, root))
+
+
+def flatten_featured_tags(spark, root) -> DataFrame:
+    return L.flatten_featured_tags(_docs(spark, root))
+
+
+def flatten_scheme_tags(spark, root) -> DataFrame:
+    return L.flatten_scheme_tags(_docs(spark, root))
+
+
+def valid_detail_payloads(spark, root) -> DataFrame:
+    return D.valid_detail_payloads(responses(spark, root))
+
+
+def _payloads(spark, root) -> DataFrame:
+    return D.valid_detail_rows(responses(spark, root))
+
+
+def flatten_course_details(spark, root) -> DataFrame:
+    return D.flatten_course_details(_payloads(spark, root))
+
+
+def flatten_training_modes(spark, root) -> DataFrame:
+    return D.flatten_training_modes(_payloads(spark, root))
+
+
+def flatten_course_runs(spark, root) -> DataFrame:
+    return D.flatten_course_runs(_payloads(spark, root))
+
+
+def flatten_trainers(spark, root) -> DataFrame:
+    return D.flatten_trainers(_payloads(spark, root))
+
+
+def flatten_job_roles(spark, root) -> DataFrame:
+    return D.flatten_job_roles(_payloads(spark, root))
+
+
+def quarantine_bad_responses(spark, root) -> DataFrame:
+    return A.quarantine_bad_responses(responses(spark, root))
+
+
+def response_status_summary(spark, root) -> DataFrame:
+    return A.response_status_summary(responses(spark, root))
+
+
+def crawl_monitor(spark, root) -> DataFrame:
+    return A.crawl_summary(responses(spark, root))
+
+
+# ---- detail work list -------------------------------------------------------------
+def detail_worklist(spark, root, start_from: str | None = None) -> DataFrame:
+    return W.detail_worklist(catalogue(spark, root).scan("courses"), start_from)
+
+
+def assign_detail_batches(spark, root, start_from: str | None = None, size: int = 100) -> DataFrame:
+    return W.assign_detail_batches(catalogue(spark, root).scan("courses"), start_from, size)
+
+
+def source_row_check(spark, root) -> DataFrame:
+    return W.source_row_check(catalogue(spark, root).scan("courses"))
+
+
+# ---- estimates ----------------------------------------------------------------------
+def approx_provider_reach(spark, root) -> DataFrame:
+    cat = catalogue(spark, root)
+    return X.approx_provider_reach(cat.scan("courses"), cat.scan("trainers"), cat.scan("course_runs"))
+
+
+def fee_quantiles_by_area(spark, root) -> DataFrame:
+    cat = catalogue(spark, root)
+    return X.fee_quantiles_by_area(cat.scan("training_areas"), cat.scan("courses"))
