@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecat.operators import profile
+from coursecat.operators.latest import newest_per_key
 from coursecat.plans import courses as C
 from coursecat.plans import detail as D
 from coursecat.plans import estimates as X
@@ -46,6 +47,10 @@ def compact_courses(spark, root) -> DataFrame:
     return C.compact_courses(catalogue(spark, root).scan("courses"))
 
 
+def compact_trainers(spark, root) -> DataFrame:
+    return newest_per_key(catalogue(spark, root).scan("trainers"), list(RAW_TABLES["trainers"].key))
+
+
 def typed_courses(spark, root) -> DataFrame:
     return C.typed_courses(catalogue(spark, root).scan("courses"))
 

@@ -125,9 +125,9 @@ def _crn() -> Column:
     return json_field("doc", "$.Course_Ref_No").alias(CRN)
 
 
-def flatten_listing_courses(docs: DataFrame) -> DataFrame:
-    """One courses row per listing document (without the stamp)."""
-    cols = [F.col("group_value").alias("course_uuid")]
+def flatten_listing_courses(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One courses row per listing document (without the stamp); ``keep`` passes columns through."""
+    cols = [F.col(c) for c in keep] + [F.col("group_value").alias("course_uuid")]
     for column, field in COURSE_FIELDS:
         path = f"$.{field}"
         expr = json_number("doc", path) if column == "course_fees" else json_field("doc", path)
