@@ -108,11 +108,13 @@ def model_courses(courses: DataFrame, training_areas: DataFrame, languages: Data
                   mode_of_trainings: DataFrame, job_roles: DataFrame) -> DataFrame:
     """The course model: each listing row with its satellites, plus orphan rows.
 
-    All six per-course satellites are stacked and reduced to one wide row per
-    crn in a single shuffle. Listing rows take their crn's wide row by a left
-    join. A wide row whose crn has no listing row is split back into one row per
-    satellite present: the details row keeps its crn, every other satellite's row
-    gets a NULL crn (a NULL crn never matches a listing row).
+    Each satellite is one row per crn and already hash-partitioned by crn, so
+    stacking them and collecting one struct per satellite needs no further
+    shuffle. Listing rows with a crn meet that wide row in one full outer join;
+    listing rows without a crn never match and bypass the join, so they cannot
+    pile up in one task. A wide row no listing row matched is split back into
+    one row per satellite present: the details row keeps its crn, every other
+    satellite's row gets a NULL crn.
     """
     satellites = {
         _DETAILS: latest_course_details(course_details),
@@ -123,31 +125,46 @@ def model_courses(courses: DataFrame, training_areas: DataFrame, languages: Data
         "mode": latest_training_mode(mode_of_trainings),
     }
     sat_columns = {name: [c for c in df.columns if c != CRN] for name, df in satellites.items()}
-    stacked = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        [df.withColumn(f"_has_{name}", F.lit(True)) for name, df in satellites.items()],
-    )
-    value_columns = [c for cols in sat_columns.values() for c in cols]
-    flags = [f"_has_{name}" for name in satellites]
-    wide = stacked.groupBy(CRN).agg(
-        *[F.any_value(c, ignoreNulls=True).alias(c) for c in value_columns + flags])
-
-    listing = typed_courses(courses).drop(STAMP)
-    matched = listing.join(wide.drop(*flags), on=CRN, how="left")
-
-    listed_keys = courses.select(CRN).where(F.col(CRN).isNotNull()).distinct()
-    unlisted = wide.join(listed_keys, on=CRN, how="left_anti")
-    pieces = []
-    for name, cols in sat_columns.items():
-        key = F.col(CRN) if name == _DETAILS else F.lit(None).cast("string")
-        fields = [key.alias(CRN)] + [
-            (F.col(c) if c in cols else F.lit(None).cast(wide.schema[c].dataType)).alias(c)
-            for c in value_columns]
-        pieces.append(F.when(F.col(f"_has_{name}"), F.struct(*fields)))
-    orphans = (unlisted
-               .select(F.explode(F.filter(F.array(*pieces), lambda s: s.isNotNull())).alias("_row"))
-               .select("_row.*"))
-    out = matched.unionByName(orphans, allowMissingColumns=True)
+    sat_types = {name: df.select(F.struct(*cols)).schema[0].dataType
+                 for (name, df), cols in zip(satellites.items(), sat_columns.values())}
+
+    def slot(name: str) -> str:
+        return f"_sat_{name}"
+
+    stacked = reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.col(CRN), *[
+            (F.struct(*sat_columns[name]) if other == name else F.lit(None).cast(sat_types[other])).alias(slot(other))
+            for other in satellites])
+        for name, df in satellites.items()])
+    wide = stacked.groupBy(CRN).agg(*[F.collect_list(slot(name)).alias(slot(name)) for name in satellites])
+    wide = wide.select(F.col(CRN).alias("_wide_crn"), *[F.get(slot(name), 0).alias(slot(name)) for name in satellites])
+
+    listing = typed_courses(courses).drop(STAMP).withColumn("_listed", F.lit(True))
+    keyed = listing.where(F.col(CRN).isNotNull())
+    joined = keyed.join(wide, keyed[CRN] == wide["_wide_crn"], "full")
+    rows = joined.unionByName(listing.where(F.col(CRN).isNull()), allowMissingColumns=True)
+
+    value_types = {f.name: f.dataType for t in sat_types.values() for f in t.fields}
+
+    def value(column: str, sat: str | None, listed: bool):
+        if column == CRN:
+            if listed:
+                return F.col(CRN)
+            return F.col("_wide_crn") if sat == _DETAILS else F.lit(None).cast("string")
+        if column in value_types:
+            owner = next(name for name, cols in sat_columns.items() if column in cols)
+            if listed or owner == sat:
+                return F.col(f"{slot(owner)}.{column}")
+            return F.lit(None).cast(value_types[column])
+        return F.col(column) if listed else F.lit(None).cast(listing.schema[column].dataType)
+
+    def out_row(sat: str | None, listed: bool):
+        return F.struct(*[value(c, sat, listed).alias(c) for c in MODEL_COURSES_COLUMNS])
+
+    orphans = F.filter(F.array(*[F.when(F.col(slot(name)).isNotNull(), out_row(name, False))
+                                 for name in satellites]), lambda r: r.isNotNull())
+    out = rows.select(F.explode(F.when(F.col("_listed"), F.array(out_row(None, True))).otherwise(orphans))
+                      .alias("_row")).select("_row.*")
     for array_col in _ARRAYS:
         out = out.withColumn(array_col, empty_if_null(array_col))
     return out.select(*[F.col(c) for c in MODEL_COURSES_COLUMNS])
