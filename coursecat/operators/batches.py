@@ -16,10 +16,14 @@ _PART, _MID, _OFFSET, _N = "_part", "_mid", "_offset", "_n"
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """Pin partition contents so both uses below see the same partitions."""
+    """Pin partition contents so both uses below see the same partitions.
+
+    A reliable checkpoint in the session's checkpoint folder when one is set;
+    otherwise the frame is persisted.
+    """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()
 
 
 def with_global_position(df: DataFrame, order: Column, position: str = "position") -> DataFrame:

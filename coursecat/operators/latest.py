@@ -41,16 +41,22 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = STAMP) -> Da
     return first_per_group(df, keys, tie_order(df, keys, stamp))
 
 
+def newest_values(df: DataFrame, key: str, columns: Sequence[str], stamp: str = STAMP) -> DataFrame:
+    """One row per key with ``columns`` taken from the key's newest row (``tie_order``)."""
+    return first_per_group(df, [key], tie_order(df, [key], stamp)).select(key, *columns)
+
+
 def newest_attributes(df: DataFrame, key: str, columns: Sequence[str],
                       stamp: str = STAMP) -> DataFrame:
     """Overwrite ``columns`` on every row with the values of the key's newest row.
 
-    The newest row is picked by ``tie_order`` over the whole row, and a NULL in
-    it wins over older non-NULL values.
+    The newest row is picked per key first (partially limited before the
+    shuffle), then joined back on the key, so a key holding many rows is never
+    sorted whole in one window task; adaptive execution splits a skewed join
+    partition. A NULL in the newest row wins over older non-NULL values.
     """
-    w = (Window.partitionBy(key).orderBy(*tie_order(df, [key], stamp))
-         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    newest = F.first(F.struct(*[F.col(c) for c in columns])).over(w)
-    out = df.withColumn("_newest", newest)
-    return out.select(*[F.col(f"_newest.{c}").alias(c) if c in columns else F.col(c)
-                        for c in df.columns])
+    newest = newest_values(df, key, columns, stamp)
+    renamed = newest.select(key, *[F.col(c).alias(f"_newest_{c}") for c in columns])
+    joined = df.join(renamed, on=key, how="left")
+    return joined.select(*[F.col(f"_newest_{c}").alias(c) if c in columns else F.col(c)
+                           for c in df.columns])

@@ -50,12 +50,25 @@ def raw_key_duplicates(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) ->
     return _union([key_duplicates(name, df, keys) for name, (df, keys) in tables.items()])
 
 
+# Values longer than this are shuffled as a SHA-256 digest instead of whole.
+LONG_VALUE = 64
+
+
 def _as_text(df: DataFrame, column: str):
+    """The value as text for counting; long texts become a tagged digest.
+
+    The tag keeps digests apart from short values, so distinct values stay
+    distinct (up to a SHA-256 collision) while a 20,000-character course text
+    moves through the shuffle as 66 characters.
+    """
     field = df.schema[column]
     c = F.col(column)
     if field.dataType.typeName() in ("double", "float"):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # -0.0 and 0.0 are one value
-    return c.cast("string")
+    text = c.cast("string")
+    long = F.length(text) > LONG_VALUE
+    return (F.when(long, F.concat(F.lit("#"), F.sha2(text, 256)))
+            .otherwise(F.concat(F.lit("="), text)))
 
 
 def column_quality(tables: Mapping[str, DataFrame], skip: Sequence[str] = (STAMP,)) -> DataFrame:
@@ -79,7 +92,7 @@ def column_quality(tables: Mapping[str, DataFrame], skip: Sequence[str] = (STAMP
     return per_value.groupBy("table_name", "column_name").agg(
         F.sum(_N).cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col(_N))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col(_N))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == "="), F.col(_N))), F.lit(0))
         .cast("bigint").alias("blank_count"),
         F.count("value").alias("distinct_count"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from coursecat.functions.identity import age_label, birth_year
 from coursecat.functions.text import month_start, to_day
 from coursecat.operators.collect import blank_filled_set, empty_if_null
-from coursecat.operators.latest import newest_attributes
+from coursecat.operators.latest import newest_attributes, newest_values
 from coursecat.plans.courses import latest_training_area
 from coursecat.plans.providers import course_providers
 from coursecat.plans.runs import compact_runs
@@ -40,14 +40,21 @@ def latest_trainer_attributes(trainers: DataFrame) -> DataFrame:
 
 
 def trainer_profile(trainers: DataFrame) -> DataFrame:
-    """One row per identified trainer: newest identity, contact sets and runs taught."""
-    rows = latest_trainer_attributes(trainers)
-    return rows.groupBy(UUID, *IDENTITY).agg(
+    """One row per identified trainer: newest identity, contact sets and runs taught.
+
+    The sets are aggregated per uuid and joined to the newest identity, one row
+    per uuid on each side, instead of joining the identity to every stored row.
+    """
+    rows = identified_trainers(trainers)
+    sets = rows.groupBy(UUID).agg(
         blank_filled_set("trainer_email").alias("emails"),
         blank_filled_set("trainer_practice_area").alias("practice_areas"),
         blank_filled_set("trainer_experience").alias("experiences"),
         F.count_distinct(RUN).alias("count_course_runs"),
     )
+    identity = newest_values(rows, UUID, IDENTITY)
+    return identity.join(sets, on=UUID).select(
+        UUID, *IDENTITY, "emails", "practice_areas", "experiences", "count_course_runs")
 
 
 def trainer_course_bridge(trainers: DataFrame, training_areas: DataFrame,

@@ -8,12 +8,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 CRN = "course_reference_number"
 STAMP = "_accessed_at"
 
 
+# The column types the declarations below use.
+_TYPES = {"string": StringType(), "bigint": LongType(), "int": IntegerType(),
+          "double": DoubleType(), "timestamp_ntz": TimestampNTZType()}
+
+
+def schema_of(ddl: str) -> StructType:
+    """A StructType from "name type, name type, ..." (no Spark session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -22,7 +38,7 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return schema_of(self.ddl)
 
     @property
     def columns(self) -> list[str]:
