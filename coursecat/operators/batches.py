@@ -10,26 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from coursecat.session import checkpoint_dir
+from coursecat.operators.pinning import pin
 
 _PART, _MID, _OFFSET, _N = "_part", "_mid", "_offset", "_n"
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Pin partition contents so both uses below see the same partitions.
-
-    A reliable checkpoint in the session's checkpoint folder when one is set;
-    otherwise the frame is persisted.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def with_global_position(df: DataFrame, order: Column, position: str = "position") -> DataFrame:
     """Add a 1-based ``position`` in ``order``; the sort values must be distinct."""
     ranged = df.repartitionByRange(order).sortWithinPartitions(order)
-    tagged = _stable(ranged.select("*", F.spark_partition_id().alias(_PART),
+    tagged = pin(ranged.select("*", F.spark_partition_id().alias(_PART),
                                    F.monotonically_increasing_id().alias(_MID)))
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_N))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from coursecat.operators.latest import newest_per_key
+from coursecat.operators.pinning import pin
 from coursecat.plans import courses as C
 from coursecat.plans import providers as P
 from coursecat.plans import runs as U
@@ -25,7 +26,6 @@ from coursecat.plans.listing import LISTING_FLATTENERS, listing_document_rows
 from coursecat.plans.responses import quarantine_bad_responses
 from coursecat.plans.worklist import require_rows, source_row_check, worklist_keys
 from coursecat.schemas import CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES, STAMP, TableSpec
-from coursecat.session import checkpoint_dir
 from coursecat.sources.catalogue import MODELS, Catalogue
 
 REPORT_SCHEMA = StructType([
@@ -45,13 +45,6 @@ def _stamp(df: DataFrame, accessed_at) -> DataFrame:
     return df.withColumn(STAMP, F.lit(accessed_at).cast("timestamp_ntz"))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage of a frame that several tables are flattened from."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def compact_table(cat: Catalogue, spec: TableSpec) -> tuple[int, int]:
     """Replace a raw table with its newest row per key; return rows before and after."""
     current = cat.scan(spec.name)
@@ -86,7 +79,7 @@ def ingest_listings(spark: SparkSession, root: str, responses: DataFrame, crawl_
     """Flatten one landed crawl into the five listing tables, append stamped, compact each."""
     cat = Catalogue(spark, root)
     crawl = responses.where(F.col("crawl_id") == F.lit(crawl_id))
-    docs = _materialise(listing_document_rows(crawl, start_row))
+    docs = pin(listing_document_rows(crawl, start_row))
     try:
         return _append_and_compact(
             cat, LISTING_TABLES,
@@ -107,7 +100,7 @@ def ingest_details(spark: SparkSession, root: str, responses: DataFrame,
     require_rows(source_row_check(courses))
     keys = worklist_keys(courses, start_from).where(F.col(CRN).isNotNull())
     payloads = valid_detail_rows(responses).join(keys, on=CRN, how="left_semi")
-    payloads = _materialise(payloads)
+    payloads = pin(payloads)
     try:
         return _append_and_compact(
             cat, DETAIL_TABLES,

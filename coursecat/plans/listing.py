@@ -17,6 +17,7 @@ from coursecat.functions.json import (
 )
 from coursecat.functions.text import strip_text
 from coursecat.operators.latest import first_per_group
+from coursecat.operators.pinning import pin
 from coursecat.operators.sizing import broadcast_if_small
 from coursecat.schemas import CRN
 from coursecat.sources.landing import listing_responses
@@ -57,8 +58,9 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
     aligned = pages.where((F.col("start_row") >= F.col(_BASE))
                           & ((F.col("start_row") - F.col(_BASE)) % PAGE_SIZE == 0))
     aligned = aligned.withColumn(_IDX, ((F.col("start_row") - F.col(_BASE)) / PAGE_SIZE).cast("bigint"))
-    # Several answers at one offset: the smallest response_id counts.
-    pages = first_per_group(aligned, ["crawl_id", "start_row"], [F.col("response_id").asc()])
+    # Several answers at one offset: the smallest response_id counts. The pages
+    # feed the cut-off branches and the final filter, so they are computed once.
+    pages = pin(first_per_group(aligned, ["crawl_id", "start_row"], [F.col("response_id").asc()]))
 
     present = pages.select("crawl_id", _IDX, "_good")
     bad = present.where(~F.col("_good")).select("crawl_id", F.col(_IDX).alias(_CUT))
