@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -37,6 +38,10 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 MODEL_COUNT_SCHEMA = StructType([StructField("model_name", StringType()), StructField("row_count", LongType())])
 
 
+# Tables written at the same time; each is an independent Spark job.
+TABLE_PARALLELISM = 5
+
+
 class JobFailed(RuntimeError):
     """One or more tables failed; the others were still compacted."""
 
@@ -53,21 +58,32 @@ def compact_table(cat: Catalogue, spec: TableSpec) -> tuple[int, int]:
     return before, cat.count(spec.name)
 
 
+def _each_table(work: Callable[[TableSpec], object], specs: Iterable[TableSpec]) -> list:
+    """Run independent per-table work concurrently as separate Spark jobs, in table order."""
+    specs = list(specs)
+    with ThreadPoolExecutor(max_workers=max(1, min(TABLE_PARALLELISM, len(specs)))) as pool:
+        return list(pool.map(work, specs))
+
+
 def _append_and_compact(cat: Catalogue, specs: Iterable[TableSpec],
                         new_rows: Callable[[TableSpec], DataFrame | None]) -> DataFrame:
-    rows, errors = [], []
-    for spec in specs:
+    def one(spec: TableSpec):
+        errors = []
         try:
             batch = new_rows(spec)
             if batch is not None:
                 cat.append(spec.name, batch)
-        except Exception as exc:  # keep going: every table is still compacted
+        except Exception as exc:  # keep going: the table is still compacted
             errors.append((spec.name, exc))
         try:
             before, after = compact_table(cat, spec)
-            rows.append((spec.name, before, after))
+            return (spec.name, before, after), errors
         except Exception as exc:
-            errors.append((spec.name, exc))
+            return None, errors + [(spec.name, exc)]
+
+    outcomes = _each_table(one, specs)
+    rows = [row for row, _ in outcomes if row is not None]
+    errors = [error for _, errs in outcomes for error in errs]
     if errors:
         names = ", ".join(name for name, _ in errors)
         raise JobFailed(f"tables failed: {names}") from errors[0][1]
@@ -131,10 +147,14 @@ def model_frames(cat: Catalogue, as_of: dt.date | str) -> dict[str, DataFrame]:
 def build_models(spark: SparkSession, root: str, as_of: dt.date | str) -> DataFrame:
     """Rebuild the five model tables under ``models/``, each replaced whole; report row counts."""
     cat = Catalogue(spark, root)
-    rows = []
-    for name, frame in model_frames(cat, as_of).items():
-        cat.replace(name, frame, namespace=MODELS)
-        rows.append((name, cat.count(name, namespace=MODELS)))
+    frames = model_frames(cat, as_of)
+
+    def one(name: str):
+        cat.replace(name, frames[name], namespace=MODELS)
+        return name, cat.count(name, namespace=MODELS)
+
+    with ThreadPoolExecutor(max_workers=TABLE_PARALLELISM) as pool:
+        rows = list(pool.map(one, frames))
     return spark.createDataFrame(rows, MODEL_COUNT_SCHEMA)
 
 
