@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from coursecat.operators.defaults import stamp_snapshot
 from coursecat.operators.latest import newest_per_key
 from coursecat.operators.pinning import pin
 from coursecat.plans import courses as C
@@ -46,10 +47,6 @@ class JobFailed(RuntimeError):
     """One or more tables failed; the others were still compacted."""
 
 
-def _stamp(df: DataFrame, accessed_at) -> DataFrame:
-    return df.withColumn(STAMP, F.lit(accessed_at).cast("timestamp_ntz"))
-
-
 def compact_table(cat: Catalogue, spec: TableSpec) -> tuple[int, int]:
     """Replace a raw table with its newest row per key; return rows before and after."""
     current = cat.scan(spec.name)
@@ -99,7 +96,7 @@ def ingest_listings(spark: SparkSession, root: str, responses: DataFrame, crawl_
     try:
         return _append_and_compact(
             cat, LISTING_TABLES,
-            lambda spec: _stamp(LISTING_FLATTENERS[spec.name](docs), accessed_at))
+            lambda spec: stamp_snapshot(LISTING_FLATTENERS[spec.name](docs), accessed_at))
     finally:
         docs.unpersist()
 
@@ -120,7 +117,7 @@ def ingest_details(spark: SparkSession, root: str, responses: DataFrame,
     try:
         return _append_and_compact(
             cat, DETAIL_TABLES,
-            lambda spec: _stamp(DETAIL_FLATTENERS[spec.name](payloads).drop("response_id"), accessed_at))
+            lambda spec: stamp_snapshot(DETAIL_FLATTENERS[spec.name](payloads).drop("response_id"), accessed_at))
     finally:
         payloads.unpersist()
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from coursecat.functions.address import ADDRESS_PARTS, address_key, complete_address
 from coursecat.functions.text import month_start, to_day
 from coursecat.operators.collect import blank_filled_set, empty_if_null
+from coursecat.operators.defaults import fill_defaults
 from coursecat.operators.latest import newest_per_key
 from coursecat.operators.sizing import broadcast_if_small
 from coursecat.plans.courses import latest_training_area
@@ -111,8 +112,8 @@ def model_course_runs(course_runs: DataFrame, courses: DataFrame, training_areas
     out = (runs.join(provider, on=CRN, how="left")
            .join(area, on=CRN, how="left")
            .join(roster, on=RUN, how="left")
-           .withColumn("trainer_uuids", empty_if_null("trainer_uuids"))
-           .withColumn("count_trainers_with_info", F.coalesce("count_trainers_with_info", F.lit(0).cast("bigint"))))
+           .withColumn("trainer_uuids", empty_if_null("trainer_uuids")))
+    out = fill_defaults(out, {"count_trainers_with_info": 0})
     return (out.select(*MODEL_COURSE_RUNS_COLUMNS)
             .orderBy(F.col(CRN).desc_nulls_last(), F.col(RUN).asc_nulls_first()))
 

@@ -28,3 +28,13 @@ def listing_responses(responses: DataFrame) -> DataFrame:
 def detail_responses(responses: DataFrame) -> DataFrame:
     """Answers of the detail endpoint, one per requested course."""
     return responses.where(F.col("endpoint") == DETAIL)
+
+
+def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Landed listing pages: one row per requested page offset of a crawl; a failed page has no body."""
+    return listing_responses(read_responses(spark, path))
+
+
+def read_detail_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed detail answers: one row per requested course, with status and body."""
+    return detail_responses(read_responses(spark, path))
