@@ -137,3 +137,42 @@ def test_crawl_monitor_stream_equals_batch(spark, warehouse):
     want = sorted(tuple(normalise(v) for v in r)
                   for r in crawl_summary(read_responses(spark, cat.path("api_responses"))).collect())
     assert got == want
+
+
+def _land(responses, folder, parts, order_desc):
+    ordered = responses.orderBy(F.col("response_id").desc() if order_desc else F.col("response_id"))
+    ordered.repartitionByRange(parts, F.col("response_id").desc() if order_desc else F.col("response_id")) \
+        .write.mode("append").parquet(folder)
+
+
+def test_streams_restart_and_ignore_arrival_order(spark, warehouse, scratch):
+    cat = Catalogue(spark, warehouse)
+    responses = read_responses(spark, cat.path("api_responses"))
+    stored_courses, stored_details = cat.scan("courses"), cat.scan("course_details")
+
+    derived = upserts.derive_crawl_rows(responses.where(F.col("endpoint") == "listing")).drop("crawl_id")
+    want_courses = sorted((tuple(normalise(v) for v in r) for r in
+                           newest_per_key(stored_courses.unionByName(derived), ["course_reference_number"]).collect()),
+                          key=repr)
+    payloads = valid_detail_rows(responses)
+    rows = flatten_course_details(payloads).join(
+        payloads.select("response_id", F.col("fetched_at").alias("_accessed_at")), "response_id")
+    want_details = sorted((tuple(normalise(v) for v in r) for r in newest_per_key(
+        stored_details.unionByName(rows.select(*COURSE_DETAILS.columns)), ["course_reference_number"]).collect()),
+        key=repr)
+
+    # Newest answers land first, in two rounds; the streams stop in between and resume.
+    landing = os.path.join(scratch, "landing")
+    first_half = responses.where(F.col("response_id") > responses.select(F.percentile_approx("response_id", 0.5)).first()[0])
+    second_half = responses.subtract(first_half)
+    _land(first_half, landing, 3, order_desc=True)
+    for _ in range(2):
+        upserts.stream_listing_upsert(spark, landing, warehouse, os.path.join(scratch, "ck_l"),
+                                      max_files_per_trigger=1).awaitTermination()
+        upserts.stream_detail_upsert(spark, landing, warehouse, os.path.join(scratch, "ck_d"),
+                                     max_files_per_trigger=1).awaitTermination()
+        if second_half is not None:
+            _land(second_half, landing, 2, order_desc=True)
+            second_half = None
+    assert snapshot(cat, "courses") == want_courses
+    assert snapshot(cat, "course_details") == want_details
