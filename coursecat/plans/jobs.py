@@ -27,7 +27,7 @@ from coursecat.plans.detail import DETAIL_FLATTENERS, valid_detail_rows
 from coursecat.plans.listing import LISTING_FLATTENERS, listing_document_rows
 from coursecat.plans.responses import quarantine_bad_responses
 from coursecat.plans.worklist import require_rows, source_row_check, worklist_keys
-from coursecat.schemas import CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES, STAMP, TableSpec
+from coursecat.schemas import CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES, TableSpec
 from coursecat.sources.catalogue import MODELS, Catalogue
 
 REPORT_SCHEMA = StructType([

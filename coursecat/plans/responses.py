@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from coursecat.functions.json import is_object, json_array, member, parse_body
-from coursecat.plans.listing import parsed_listing_pages, usable_page_rows
+from coursecat.plans.listing import usable_page_rows
 from coursecat.schemas import CRN
 from coursecat.sources.landing import DETAIL, LISTING
 
@@ -74,6 +74,3 @@ def summarise_crawls(facts: DataFrame) -> DataFrame:
 def crawl_summary(responses: DataFrame) -> DataFrame:
     return summarise_crawls(crawl_page_facts(responses.where(F.col("endpoint") == LISTING)))
 
-
-__all__ = ["quarantine_bad_responses", "response_status_summary", "crawl_page_facts",
-           "summarise_crawls", "crawl_summary", "parsed_listing_pages"]

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from coursecat.functions.address import address_key
 from coursecat.functions.identity import age_label, birth_year
 from coursecat.functions.text import to_day, to_decimal_number, to_whole_number
