@@ -1,9 +1,9 @@
 """Streaming crawl monitor: pages, failures, first failed offset and groups per crawl.
 
 A stateful streaming aggregation by crawl id; the running totals live in the
-state store of the checkpoint. Each micro-batch writes the complete (small)
-summary as its own ``batch_id`` partition, replacing only that partition when a
-batch is replayed; readers take the newest partition.
+state store of the checkpoint. Each micro-batch appends the complete (small)
+summary tagged with its batch id; readers take the newest batch, and a replayed
+batch only repeats identical rows, which readers drop.
 """
 
 from __future__ import annotations
@@ -28,9 +28,7 @@ def stream_crawl_monitor(spark: SparkSession, source_path: str, target_path: str
     summary = crawl_monitor_stream(read_response_stream(spark, source_path, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(target_path))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target_path)
 
     writer = (summary.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -42,4 +40,4 @@ def read_crawl_monitor(spark: SparkSession, target_path: str) -> DataFrame:
     """The newest summary written by the monitor stream."""
     summaries = spark.read.parquet(target_path)
     newest = summaries.select(F.max("batch_id")).scalar()
-    return summaries.where(F.col("batch_id") == newest).drop("batch_id")
+    return summaries.where(F.col("batch_id") == newest).drop("batch_id").distinct()

@@ -9,11 +9,14 @@ micro-batch runs in ``foreachBatch``:
   gives the same table as one merge of everything, whatever the arrival order;
   a replayed batch only re-adds rows that collapse as exact repeats.
 * listing answers: usable pages depend on the whole crawl (a missing page stops
-  it), so each batch first records its answers in a landed log partitioned by
-  batch id (overwritten if the batch is replayed), then re-derives the rows of
-  the crawls it touched from every answer landed so far, replaces those crawls'
-  partitions of a derived table, and rebuilds ``courses`` as the newest-row
-  compaction of the rows stored before the stream started plus all derived rows.
+  it), so each batch appends its answers to a landed log, re-derives the rows of
+  the crawls it touched from every answer landed so far, appends them to a
+  derived log tagged with the batch id, and rebuilds ``courses`` as the
+  newest-row compaction of the rows stored before the stream started plus, per
+  crawl, the rows derived by the newest batch that touched it.
+
+Both logs are append-only: a replayed batch appends the same rows again, and
+those exact repeats collapse in page de-duplication and in compaction.
 
 Progress lives in the streaming checkpoint, so a stopped stream resumes where it
 left off without loss or double counting.
@@ -93,20 +96,20 @@ def merge_listing_batch(cat: Catalogue, batch: DataFrame, batch_id: int) -> None
     """Record one batch of listing answers and rebuild ``courses`` for the crawls it touched."""
     spark = cat.spark
     listing = batch.where(F.col("endpoint") == LISTING)
-    (listing.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(_state(cat, "listing_landed")))
+    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+    listing.select("*", tag).write.mode("append").parquet(_state(cat, "listing_landed"))
     landed = (spark.read.schema(RESPONSES.ddl + ", batch_id bigint")
               .parquet(_state(cat, "listing_landed")).drop("batch_id"))
     touched = listing.select("crawl_id").distinct()
     derived = derive_crawl_rows(landed.join(touched, on="crawl_id", how="left_semi"))
-    # Only the touched crawls' partitions are replaced; other crawls keep their rows.
-    (derived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("crawl_id").parquet(_state(cat, "listing_derived")))
+    derived.select("*", tag).write.mode("append").parquet(_state(cat, "listing_derived"))
     base = spark.read.schema(COURSES.schema).parquet(_state(cat, "courses_base"))
-    every = (spark.read.schema(COURSES.ddl + ", crawl_id string")
-             .parquet(_state(cat, "listing_derived")).drop("crawl_id"))
-    cat.replace(COURSES.name, newest_per_key(base.unionByName(every), [CRN]))
+    every = spark.read.schema(COURSES.ddl + ", crawl_id string, batch_id bigint").parquet(
+        _state(cat, "listing_derived"))
+    # Per crawl, only the rows of the newest batch that touched it count.
+    newest = every.groupBy("crawl_id").agg(F.max("batch_id").alias("batch_id"))
+    current = every.join(newest, on=["crawl_id", "batch_id"], how="left_semi").drop("crawl_id", "batch_id")
+    cat.replace(COURSES.name, newest_per_key(base.unionByName(current), [CRN]))
 
 
 def stream_listing_upsert(spark: SparkSession, source_path: str, root: str, checkpoint: str,

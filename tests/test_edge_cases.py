@@ -246,6 +246,7 @@ def test_address_key_has_no_separator(spark):
 
 
 def test_birth_year_and_age(spark):
+    # made-up masked id numbers
     ids = ["S68XXXXXX", "s85XXXXXX", "T01XXXXXX", "S67XXXXXX", "S12", "s67XXXXXX", "S85", "TABXXXXXX",
            "G90XXXXXX", None]
     df = spark.createDataFrame([(i,) for i in ids], "n string")
