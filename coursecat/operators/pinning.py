@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, functions as F
 
 from coursecat.session import checkpoint_dir
 
@@ -10,10 +12,16 @@ from coursecat.session import checkpoint_dir
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, so a lost
-    executor does not force recomputation; without a checkpoint folder the
-    frame is persisted instead.
+    The frame is written as Parquet under the session's checkpoint folder and
+    read back, so later branches read columns they need from shared storage and
+    a lost executor does not force recomputation. Without a checkpoint folder
+    the frame is persisted instead, tagged so that a later pin over the same
+    paths (after the files changed) can never be served this cached copy.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    token = uuid.uuid4().hex
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return df.withColumn("_pin", F.lit(token)).persist().drop("_pin")
+    path = f"{folder.rstrip('/')}/pinned-{token}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

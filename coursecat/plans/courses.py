@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from coursecat.functions.text import blank_to_null, to_day, to_decimal_number, to_whole_number
 from coursecat.operators.collect import empty_if_null, sorted_set
 from coursecat.operators.latest import first_per_group, newest_per_key
+from coursecat.operators.pinning import pin
 from coursecat.schemas import CRN, STAMP
 
 TYPED_COURSE_COLUMNS = (
@@ -110,11 +111,13 @@ def model_courses(courses: DataFrame, training_areas: DataFrame, languages: Data
 
     Each satellite is one row per crn and already hash-partitioned by crn, so
     stacking them and collecting one struct per satellite needs no further
-    shuffle. Listing rows with a crn meet that wide row in one full outer join;
-    listing rows without a crn never match and bypass the join, so they cannot
-    pile up in one task. A wide row no listing row matched is split back into
-    one row per satellite present: the details row keeps its crn, every other
-    satellite's row gets a NULL crn.
+    shuffle. That wide frame is pinned (computed once), then listing rows with
+    a crn take it by a left join, which adaptive execution can split when one
+    crn holds many listing rows; listing rows without a crn never match and
+    bypass the join. A wide row whose crn no listing row carries (an anti join
+    against the distinct listed crns) is split back into one row per satellite
+    present: the details row keeps its crn, every other satellite's row gets a
+    NULL crn.
     """
     satellites = {
         _DETAILS: latest_course_details(course_details),
@@ -137,12 +140,17 @@ def model_courses(courses: DataFrame, training_areas: DataFrame, languages: Data
             for other in satellites])
         for name, df in satellites.items()])
     wide = stacked.groupBy(CRN).agg(*[F.collect_list(slot(name)).alias(slot(name)) for name in satellites])
-    wide = wide.select(F.col(CRN).alias("_wide_crn"), *[F.get(slot(name), 0).alias(slot(name)) for name in satellites])
+    # Read twice below, so it is written once to the checkpoint folder.
+    wide = pin(wide.select(F.col(CRN).alias("_wide_crn"),
+                           *[F.get(slot(name), 0).alias(slot(name)) for name in satellites]))
 
     listing = typed_courses(courses).drop(STAMP).withColumn("_listed", F.lit(True))
     keyed = listing.where(F.col(CRN).isNotNull())
-    joined = keyed.join(wide, keyed[CRN] == wide["_wide_crn"], "full")
-    rows = joined.unionByName(listing.where(F.col(CRN).isNull()), allowMissingColumns=True)
+    matched = keyed.join(wide, keyed[CRN] == wide["_wide_crn"], "left")
+    listed_keys = keyed.select(F.col(CRN).alias("_wide_crn")).distinct()
+    unlisted = wide.join(listed_keys, on="_wide_crn", how="left_anti")
+    rows = (matched.unionByName(unlisted, allowMissingColumns=True)
+            .unionByName(listing.where(F.col(CRN).isNull()), allowMissingColumns=True))
 
     value_types = {f.name: f.dataType for t in sat_types.values() for f in t.fields}
 
