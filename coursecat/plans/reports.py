@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, functions as F
 
 from coursecat.operators.latest import first_per_group
+from coursecat.operators.sizing import broadcast_if_small
 from coursecat.plans.courses import compact_courses, latest_course_details, latest_training_area
 from coursecat.schemas import CRN, STAMP
 
@@ -79,7 +80,9 @@ def listing_snapshot_growth(courses: DataFrame) -> DataFrame:
     """Courses seen, new and gone at each listing stamp."""
     seen = courses.where(F.col(CRN).isNotNull()).select(CRN, STAMP).distinct()
     stamps = courses.select(STAMP).distinct()
-    following = stamps.withColumn("_next", F.lead(STAMP).over(Window.orderBy(STAMP)))
+    # One row per listing stamp; every course of a crawl shares its stamp, so the
+    # join below is broadcast (size-checked) rather than shuffled on that hot key.
+    following = broadcast_if_small(stamps.withColumn("_next", F.lead(STAMP).over(Window.orderBy(STAMP))))
     counts_seen = seen.groupBy(STAMP).agg(F.count(F.lit(1)).alias("courses_seen"))
     first_seen = seen.groupBy(CRN).agg(F.min(STAMP).alias(STAMP))
     counts_new = first_seen.groupBy(STAMP).agg(F.count(F.lit(1)).alias("new_courses"))
