@@ -36,8 +36,15 @@ def compaction_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) ->
 
 
 def key_duplicates(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys, keys holding several rows, and exact repeated rows of one table."""
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_N))
+    """Distinct keys, keys holding several rows, and exact repeated rows of one table.
+
+    Whole rows are grouped with long texts replaced by a tagged digest, so the
+    first shuffle carries short values only.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    compact = df.select(*keys, *[_as_text(df, c).alias(c) if isinstance(df.schema[c].dataType, StringType)
+                                 else F.col(c) for c in rest])
+    whole = compact.groupBy(*compact.columns).agg(F.count(F.lit(1)).alias(_N))
     per_key = whole.groupBy(*keys).agg(F.sum(_N).alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     return per_key.agg(
         F.count(F.lit(1)).alias("keys"),
