@@ -1,4 +1,6 @@
-"""Every query with oracle SQL matches DuckDB on the sf0.01 tables."""
+"""Every query with oracle SQL matches DuckDB, on the sf0.01 tables and on the odd tables."""
+
+import os
 
 import pytest
 
@@ -9,10 +11,12 @@ from tests.compare import diff, duck, spark_rows
 ORACLES = oracle_queries()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_duckdb(spark, sf001, name):
+def test_matches_duckdb(spark, data_dir, folder, name):
+    path = os.path.join(data_dir, folder)
     query = getattr(entrypoints, name)
-    problems = diff(spark_rows(query(spark, sf001)), duck(sf001, ORACLES[name]))
+    problems = diff(spark_rows(query(spark, path)), duck(path, ORACLES[name]))
     assert not problems, problems
 
 
