@@ -161,7 +161,7 @@ def test_streams_restart_and_ignore_arrival_order(spark, warehouse, scratch):
         stored_details.unionByName(rows.select(*COURSE_DETAILS.columns)), ["course_reference_number"]).collect()),
         key=repr)
 
-    # Newest answers land first, in two rounds; the streams stop in between and resume.
+    # Newest answers land first, in two waves; the streams stop in between and resume.
     landing = os.path.join(scratch, "landing")
     first_half = responses.where(F.col("response_id") > responses.select(F.percentile_approx("response_id", 0.5)).first()[0])
     second_half = responses.subtract(first_half)
