@@ -46,3 +46,13 @@ def test_scan_prunes_columns(spark, sf001):
 def test_compaction_limits_rows_before_the_shuffle(spark, sf001):
     plan = plan_text(entrypoints.compact_courses(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_identified_trainer_filter_reaches_the_scan(spark, sf001):
+    plan = plan_text(entrypoints.trainer_identity_conflicts(spark, sf001))
+    assert "PushedFilters: [IsNotNull(trainer_uuid), Not(EqualTo(trainer_uuid,))]" in plan
+
+
+def test_lookup_is_broadcast_after_size_check(spark, sf001):
+    plan = plan_text(entrypoints.model_locations(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
