@@ -92,13 +92,10 @@ def ingest_listings(spark: SparkSession, root: str, responses: DataFrame, crawl_
     """Flatten one landed crawl into the five listing tables, append stamped, compact each."""
     cat = Catalogue(spark, root)
     crawl = responses.where(F.col("crawl_id") == F.lit(crawl_id))
-    docs = pin(listing_document_rows(crawl, start_row))
-    try:
-        return _append_and_compact(
-            cat, LISTING_TABLES,
-            lambda spec: stamp_snapshot(LISTING_FLATTENERS[spec.name](docs), accessed_at))
-    finally:
-        docs.unpersist()
+    # Built on the pinned usable pages, so each table's flattener only re-explodes them.
+    docs = listing_document_rows(crawl, start_row)
+    return _append_and_compact(
+        cat, LISTING_TABLES, lambda spec: stamp_snapshot(LISTING_FLATTENERS[spec.name](docs), accessed_at))
 
 
 def ingest_details(spark: SparkSession, root: str, responses: DataFrame,
