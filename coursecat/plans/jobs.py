@@ -47,6 +47,20 @@ class JobFailed(RuntimeError):
     """One or more tables failed; the others were still compacted."""
 
 
+def _prepare(build: Callable[[], DataFrame]) -> tuple[DataFrame | None, Exception | None]:
+    """Build the frame all tables are flattened from, keeping a failure for later."""
+    try:
+        return build(), None
+    except Exception as exc:  # every table is still compacted before the job fails
+        return None, exc
+
+
+def _ready(frame: DataFrame | None, failure: Exception | None) -> DataFrame:
+    if failure is not None:
+        raise failure
+    return frame
+
+
 def compact_table(cat: Catalogue, spec: TableSpec) -> tuple[int, int]:
     """Replace a raw table with its newest row per key; return rows before and after."""
     current = cat.scan(spec.name)
@@ -93,9 +107,10 @@ def ingest_listings(spark: SparkSession, root: str, responses: DataFrame, crawl_
     cat = Catalogue(spark, root)
     crawl = responses.where(F.col("crawl_id") == F.lit(crawl_id))
     # Built on the pinned usable pages, so each table's flattener only re-explodes them.
-    docs = listing_document_rows(crawl, start_row)
+    docs, failure = _prepare(lambda: listing_document_rows(crawl, start_row))
     return _append_and_compact(
-        cat, LISTING_TABLES, lambda spec: stamp_snapshot(LISTING_FLATTENERS[spec.name](docs), accessed_at))
+        cat, LISTING_TABLES,
+        lambda spec: stamp_snapshot(LISTING_FLATTENERS[spec.name](_ready(docs, failure)), accessed_at))
 
 
 def ingest_details(spark: SparkSession, root: str, responses: DataFrame,
@@ -109,14 +124,11 @@ def ingest_details(spark: SparkSession, root: str, responses: DataFrame,
     courses = cat.scan("courses")
     require_rows(source_row_check(courses))
     keys = worklist_keys(courses, start_from).where(F.col(CRN).isNotNull())
-    payloads = valid_detail_rows(responses).join(keys, on=CRN, how="left_semi")
-    payloads = pin(payloads)
-    try:
-        return _append_and_compact(
-            cat, DETAIL_TABLES,
-            lambda spec: stamp_snapshot(DETAIL_FLATTENERS[spec.name](payloads).drop("response_id"), accessed_at))
-    finally:
-        payloads.unpersist()
+    payloads, failure = _prepare(lambda: pin(valid_detail_rows(responses).join(keys, on=CRN, how="left_semi")))
+    return _append_and_compact(
+        cat, DETAIL_TABLES,
+        lambda spec: stamp_snapshot(DETAIL_FLATTENERS[spec.name](_ready(payloads, failure)).drop("response_id"),
+                                    accessed_at))
 
 
 def compact_raw_tables(spark: SparkSession, root: str) -> DataFrame:

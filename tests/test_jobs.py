@@ -176,3 +176,18 @@ def test_streams_restart_and_ignore_arrival_order(spark, warehouse, scratch):
             second_half = None
     assert snapshot(cat, "courses") == want_courses
     assert snapshot(cat, "course_details") == want_details
+
+
+def test_payload_failure_still_compacts_every_table(spark, warehouse, monkeypatch):
+    cat = Catalogue(spark, warehouse)
+    responses = read_responses(spark, cat.path("api_responses"))
+
+    def broken(_responses):
+        raise ValueError("made-up failure for the test")
+
+    monkeypatch.setattr(jobs, "valid_detail_rows", broken)
+    with pytest.raises(jobs.JobFailed):
+        jobs.ingest_details(spark, warehouse, responses, responses.select(F.max("fetched_at")).first()[0])
+    for name in ("course_details", "mode_of_trainings", "job_roles", "course_runs", "trainers"):
+        df = cat.scan(name)
+        assert df.count() == df.select(*RAW_TABLES[name].key).distinct().count()
