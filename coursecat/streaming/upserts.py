@@ -62,10 +62,15 @@ def detail_rows_of_batch(batch: DataFrame) -> DataFrame:
 
 
 def merge_detail_batch(cat: Catalogue, batch: DataFrame) -> None:
-    """Upsert one batch of landed answers into ``course_details`` by the newest-row rule."""
+    """Upsert one batch of landed answers into ``course_details`` by the newest-row rule.
+
+    A batch without valid detail payloads leaves the table untouched.
+    """
+    rows = detail_rows_of_batch(batch)
+    if rows.isEmpty():
+        return
     current = cat.scan(COURSE_DETAILS.name)
-    merged = newest_per_key(current.unionByName(detail_rows_of_batch(batch)), [CRN])
-    cat.replace(COURSE_DETAILS.name, merged)
+    cat.replace(COURSE_DETAILS.name, newest_per_key(current.unionByName(rows), [CRN]))
 
 
 def stream_detail_upsert(spark: SparkSession, source_path: str, root: str, checkpoint: str,
@@ -96,6 +101,8 @@ def merge_listing_batch(cat: Catalogue, batch: DataFrame, batch_id: int) -> None
     """Record one batch of listing answers and rebuild ``courses`` for the crawls it touched."""
     spark = cat.spark
     listing = batch.where(F.col("endpoint") == LISTING)
+    if listing.isEmpty():
+        return
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     listing.select("*", tag).write.mode("append").parquet(_state(cat, "listing_landed"))
     landed = (spark.read.schema(RESPONSES.ddl + ", batch_id bigint")
