@@ -5,9 +5,10 @@ micro-batch runs in ``foreachBatch``:
 
 * detail answers: the valid payloads of the batch are flattened, stamped with
   their ``fetched_at`` and merged into ``course_details`` by the newest-row
-  rule. The rule picks one row from a total order, so merging batch by batch
-  gives the same table as one merge of everything, whatever the arrival order;
-  a replayed batch only re-adds rows that collapse as exact repeats.
+  rule, re-picking only the keys the batch touches once the table has been
+  compacted. The rule picks one row from a total order, so merging batch by
+  batch gives the same table as one merge of everything, whatever the arrival
+  order; a replayed batch only re-adds rows that collapse as exact repeats.
 * listing answers: usable pages depend on the whole crawl (a missing page stops
   it), so each batch appends its answers to a landed log, re-derives the rows of
   the crawls it touched from every answer landed so far, appends them to a
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursecat.operators.latest import newest_per_key
+from coursecat.operators.sizing import broadcast_if_small
 from coursecat.plans.detail import flatten_course_details, valid_detail_rows
 from coursecat.plans.listing import flatten_listing_courses, listing_document_rows
 from coursecat.schemas import COURSE_DETAILS, COURSES, CRN, RESPONSES, STAMP
@@ -64,13 +66,28 @@ def detail_rows_of_batch(batch: DataFrame) -> DataFrame:
 def merge_detail_batch(cat: Catalogue, batch: DataFrame) -> None:
     """Upsert one batch of landed answers into ``course_details`` by the newest-row rule.
 
-    A batch without valid detail payloads leaves the table untouched.
+    The first merge compacts the whole stored table. Once a marker records
+    that, later merges re-pick only the keys the batch touches: stored rows of
+    other keys pass through without a shuffle or sort (a NULL-safe anti join
+    against the batch's keys, broadcast when small). A batch without valid
+    detail payloads leaves the table untouched.
     """
     rows = detail_rows_of_batch(batch)
     if rows.isEmpty():
         return
     current = cat.scan(COURSE_DETAILS.name)
-    cat.replace(COURSE_DETAILS.name, newest_per_key(current.unionByName(rows), [CRN]))
+    fs, marker = cat._fs(_state(cat, "course_details_compacted"))
+    if not fs.exists(marker):
+        merged = newest_per_key(current.unionByName(rows), [CRN])
+    else:
+        keys = broadcast_if_small(rows.select(F.col(CRN).alias("_key")).distinct())
+        same = current[CRN].eqNullSafe(keys["_key"])
+        untouched = current.join(keys, same, "left_anti")
+        touched = current.join(keys, same, "left_semi")
+        merged = untouched.unionByName(newest_per_key(touched.unionByName(rows), [CRN]))
+    cat.replace(COURSE_DETAILS.name, merged)
+    if not fs.exists(marker):
+        fs.create(marker).close()
 
 
 def stream_detail_upsert(spark: SparkSession, source_path: str, root: str, checkpoint: str,
