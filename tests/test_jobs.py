@@ -191,3 +191,21 @@ def test_payload_failure_still_compacts_every_table(spark, warehouse, monkeypatc
     for name in ("course_details", "mode_of_trainings", "job_roles", "course_runs", "trainers"):
         df = cat.scan(name)
         assert df.count() == df.select(*RAW_TABLES[name].key).distinct().count()
+
+
+def test_ingest_into_compacted_tables_equals_full_compaction(spark, warehouse):
+    jobs.compact_raw_tables(spark, warehouse)
+    cat = Catalogue(spark, warehouse)
+    before = {name: spark.createDataFrame(cat.scan(name).collect(), RAW_TABLES[name].schema)
+              for name in ("course_details", "course_runs", "trainers")}
+    responses = read_responses(spark, cat.path("api_responses"))
+    stamp = responses.select(F.max("fetched_at")).first()[0]
+    assert all(jobs.is_compacted(cat, RAW_TABLES[name]) for name in before)
+    jobs.ingest_details(spark, warehouse, responses, stamp)
+    listed = cat.scan("courses").select("course_reference_number").where(F.col("course_reference_number").isNotNull())
+    payloads = valid_detail_rows(responses).join(listed.distinct(), "course_reference_number", "left_semi")
+    for name, old in before.items():
+        new = jobs.stamp_snapshot(jobs.DETAIL_FLATTENERS[name](payloads).drop("response_id"), stamp)
+        new = new.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TABLES[name].schema.fields])
+        want = newest_per_key(old.unionByName(new), list(RAW_TABLES[name].key))
+        assert snapshot(cat, name) == sorted((tuple(normalise(v) for v in r) for r in want.collect()), key=repr)
