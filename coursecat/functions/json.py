@@ -22,6 +22,17 @@ def parse_body(col) -> Column:
     return F.try_parse_json(_col(col))
 
 
+def with_parsed(df, body: str = "body", name: str = "_v"):
+    """Add ``name``: ``body`` parsed once per row.
+
+    The parse goes through a one-element ``explode``. A filter cannot be pushed
+    below a generator onto its generated column, so later filters and
+    projections all read this one parsed value instead of having the parse
+    substituted into each of them.
+    """
+    return df.select("*", F.explode(F.array(parse_body(body))).alias(name))
+
+
 def member(v, path: str) -> Column:
     """The value at ``path`` as VARIANT; SQL NULL when the path is missing."""
     return F.try_variant_get(_col(v), path, "variant")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from coursecat.functions.json import (
     is_object, is_string, json_array, json_field, json_integer, json_kind, json_text,
-    member, object_or_empty, parse_body,
+    member, object_or_empty, with_parsed,
 )
 from coursecat.functions.text import strip_text
 from coursecat.schemas import CRN
@@ -20,7 +20,7 @@ def valid_detail_rows(responses: DataFrame) -> DataFrame:
     object, so every field of it then reads as missing.
     """
     rows = detail_responses(responses).where((F.col("status") == 200) & F.col("body").isNotNull())
-    parsed = rows.withColumn("_v", parse_body("body"))
+    parsed = with_parsed(rows)
     data = member("_v", "$.data")
     valid = parsed.where(is_object("_v") & data.isNotNull()).withColumn("_data", data)
     kind = (F.when(is_object("_data"), F.lit("object"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from coursecat.functions.json import (
-    is_object, json_array, json_field, json_number, json_text, parse_body,
+    is_object, json_array, json_field, json_number, json_text, with_parsed,
 )
 from coursecat.functions.text import strip_text
 from coursecat.operators.latest import first_per_group
@@ -31,7 +31,7 @@ _IDX, _CUT, _BASE = "_page_index", "_cut", "_base"
 
 def parsed_listing_pages(responses: DataFrame) -> DataFrame:
     """Listing answers with the body parsed once and the page checks evaluated."""
-    pages = listing_responses(responses).withColumn("_v", parse_body("body"))
+    pages = with_parsed(listing_responses(responses))
     groups = json_array("_v", GROUPS_PATH)
     return (pages
             .withColumn("_json_object", is_object("_v"))

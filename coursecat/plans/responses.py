@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from coursecat.functions.json import is_object, json_array, member, parse_body
+from coursecat.functions.json import is_object, json_array, member, with_parsed
 from coursecat.plans.listing import usable_page_rows
 from coursecat.schemas import CRN
 from coursecat.sources.landing import DETAIL, LISTING
@@ -17,10 +17,10 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
 
     Listing pages that pass every check but fall after their crawl's stop (run
     from the crawl's smallest landed offset) get ``after_stop``; a page with an
-    empty groups array gets ``end_of_crawl``.
+    empty groups array gets ``end_of_crawl``. Bodies are parsed once: the check
+    keeps only narrow columns, which then meet the usable page ids in a join.
     """
-    v = parse_body("body")
-    parsed = responses.withColumn("_v", v)
+    parsed = with_parsed(responses)
     groups = json_array("_v", "$.grouped.GroupID.groups")
     reason = (F.when(F.col("status") != 200, F.lit("bad_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
@@ -28,13 +28,12 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
               .when((F.col("endpoint") == LISTING) & groups.isNull(), F.lit("no_groups"))
               .when((F.col("endpoint") == DETAIL) & member("_v", "$.data").isNull(), F.lit("no_data"))
               .when((F.col("endpoint") == LISTING) & (F.size(groups) == 0), F.lit("end_of_crawl")))
-    checked = parsed.withColumn("reason", reason)
-    failed = checked.where(F.col("reason").isNotNull())
-    usable = usable_page_rows(responses, start_row=None).select("response_id")
-    passed_listing = checked.where(F.col("reason").isNull() & (F.col("endpoint") == LISTING))
-    after_stop = (passed_listing.join(usable, on="response_id", how="left_anti")
-                  .withColumn("reason", F.lit("after_stop")))
-    return failed.select(*QUARANTINE_COLUMNS).unionByName(after_stop.select(*QUARANTINE_COLUMNS))
+    checked = parsed.select(*QUARANTINE_COLUMNS[:-1], reason.alias("_reason"))
+    usable = usable_page_rows(responses, start_row=None).select("response_id", F.lit(True).alias("_usable"))
+    joined = checked.join(usable, on="response_id", how="left")
+    after_stop = F.when((F.col("endpoint") == LISTING) & F.col("_usable").isNull(), F.lit("after_stop"))
+    final = joined.withColumn("reason", F.coalesce(F.col("_reason"), after_stop))
+    return final.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def response_status_summary(responses: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 
 def crawl_page_facts(listing_rows: DataFrame) -> DataFrame:
     """Per listing answer: failed flag and number of groups (0 when there is no groups array)."""
-    parsed = listing_rows.withColumn("_v", parse_body("body"))
+    parsed = with_parsed(listing_rows)
     groups = json_array("_v", "$.grouped.GroupID.groups")
     failed = (F.col("status") != 200) | F.col("body").isNull() | ~is_object("_v")
     return parsed.select("crawl_id", "start_row", "fetched_at",

@@ -56,3 +56,13 @@ def test_identified_trainer_filter_reaches_the_scan(spark, sf001):
 def test_lookup_is_broadcast_after_size_check(spark, sf001):
     plan = plan_text(entrypoints.model_locations(spark, sf001))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["flatten_course_details", "flatten_trainers", "quarantine_bad_responses",
+                                  "crawl_monitor"])
+def test_bodies_are_parsed_once(spark, sf001, name):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        getattr(entrypoints, name)(spark, sf001).explain(mode="extended")
+    physical = buf.getvalue().split("== Physical Plan ==")[1]
+    assert physical.count("parseJson(body") == 1
