@@ -209,3 +209,18 @@ def test_ingest_into_compacted_tables_equals_full_compaction(spark, warehouse):
         new = new.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TABLES[name].schema.fields])
         want = newest_per_key(old.unionByName(new), list(RAW_TABLES[name].key))
         assert snapshot(cat, name) == sorted((tuple(normalise(v) for v in r) for r in want.collect()), key=repr)
+
+
+def test_crawl_monitor_with_processing_time_trigger(spark, warehouse):
+    cat = Catalogue(spark, warehouse)
+    target = os.path.join(warehouse, "monitor_continuous")
+    q = monitor.stream_crawl_monitor(spark, cat.path("api_responses"), target,
+                                     os.path.join(warehouse, "_ck_monitor_continuous"), available_now=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = sorted(tuple(normalise(v) for v in r) for r in monitor.read_crawl_monitor(spark, target).collect())
+    want = sorted(tuple(normalise(v) for v in r)
+                  for r in crawl_summary(read_responses(spark, cat.path("api_responses"))).collect())
+    assert got == want
