@@ -1,8 +1,9 @@
 """Catalogue-level queries: each reads what it needs from a warehouse root.
 
 Every function takes ``(spark, root)`` plus optional parameters and returns a
-lazy DataFrame; the building blocks they compose take DataFrames and live in
-``coursecat.plans``.
+lazy DataFrame; the building blocks they compose take DataFrames, carry the
+docstrings that define each result, and live in ``coursecat.plans``. The README
+lists every query with a one-line description.
 """
 
 from __future__ import annotations
