@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from coursecat.session import checkpoint_dir
 
@@ -12,16 +12,13 @@ from coursecat.session import checkpoint_dir
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    The frame is written as Parquet under the session's checkpoint folder and
-    read back, so later branches read columns they need from shared storage and
-    a lost executor does not force recomputation. Without a checkpoint folder
-    the frame is persisted instead, tagged so that a later pin over the same
-    paths (after the files changed) can never be served this cached copy.
+    The frame is written as Parquet under the folder that ``spark.checkpoint.dir``
+    names and read back, so later branches read the columns they need from shared
+    storage and a lost executor does not force recomputation.
     """
-    token = uuid.uuid4().hex
     folder = checkpoint_dir(df.sparkSession)
     if not folder:
-        return df.withColumn("_pin", F.lit(token)).persist().drop("_pin")
-    path = f"{folder.rstrip('/')}/pinned-{token}.parquet"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    path = f"{folder.rstrip('/')}/pinned-{uuid.uuid4().hex}.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
