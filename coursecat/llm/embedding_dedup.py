@@ -147,8 +147,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                   .withColumn("component", F.coalesce("component", "class")))
     near = count_links(grouped, min_cosine)
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    facts = (grouped.join(names, "component").join(near, "class", "left")
-             .select("key", "component_id", (F.coalesce("near", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
+    # A plain table on this side lets Spark split the rows of a vector that very many rows share.
+    facts = pin(grouped.join(names, "component").join(near, "class", "left")
+                .select("key", "component_id", (F.coalesce("near", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
     found = rows.select("id", "key").join(facts, "key", "left")
     return (found.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                          F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))

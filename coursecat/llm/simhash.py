@@ -116,7 +116,8 @@ def _grouped(docs, id_col, text_col, words, max_bits) -> DataFrame:
     linked = classes.join(members.withColumnRenamed("node", "print"), "print")
     names = linked.groupBy("component").agg(F.min("first").alias("name"))
     named = linked.join(names, "component").select("print", "name")
-    labels = classes.join(named, "print", "left").select("print", F.coalesce("name", "first").alias("component_id"))
+    # A plain table on this side lets Spark split the rows of a fingerprint that very many documents share.
+    labels = pin(classes.join(named, "print", "left").select("print", F.coalesce("name", "first").alias("component_id")))
     return prints.join(labels, "print", "left")
 
 
