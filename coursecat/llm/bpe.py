@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import string
+from array import array
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 ROLL = np.uint64(0x9E3779B97F4A7C15)
-MARKS = b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"""
+MARKS = string.punctuation
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+OTHERS = [b for b in range(256) if b not in PRINTED]
+BYTE_LETTERS = "".join(chr(b) if b in PRINTED else chr(256 + OTHERS.index(b)) for b in range(256))
 # One in so many white-space positions ends a chunk.
 MEAN_WORDS_BITS = 7
 # Slots of the table that remembers which chunk hashes occur more than once.
 SKETCH_BITS = 26
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+ROWS_AT_ONCE = 200
 
 
 class WordCache:
@@ -46,28 +55,27 @@ class WordCache:
                            for p in ("a b", "one  two", " x\n'y z", "1 2\t.", "\u00e9 \u0301e \x0b<|endoftext|> s"))
         self.plain = self.by_word and all(
             self._whole(w + mark) == [*self._letters(w), *self._whole(mark)]
-            for w in ("Word", "s", "LL", "unbelievably", "don", "endoftext") for mark in ("", ",", "'", "...", "!?)", "|>"))
-        self.tokens = None
-        if self.tokenizer.decoder is None:
-            size = 1 + max(self.tokenizer.get_vocab(with_added_tokens=True).values())
-            self.tokens = [self.tokenizer.id_to_token(k) or "" for k in range(size)]
+            for w in ("Word", "s", "LL", "unbelievably", "endoftext", "\u00c9t\u00c9", "Stra\u00dfe", "\u00f1and\u00fa")
+            for mark in ("", ",", "'", "...", "!?)", "|>"))
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _letters(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.lower())]
+        return [t.id for t in self.model.tokenize(charmap_decode(word.lower().encode(), "strict", BYTE_LETTERS)[0])]
 
     def _learn(self, word: bytes) -> bytes:
         ids = self.words.get(word) or self.older.get(word)
         if ids is None:
-            stem = word.rstrip(MARKS)
-            if not self.plain or not stem.isalpha():
-                ids = np.array(self._whole(word.decode()), dtype=np.int32).tobytes()
-            elif len(stem) < len(word):
-                ids = self._learn(stem) + self._learn(word[len(stem):])
+            text = word.decode()
+            stem = text.rstrip(MARKS)
+            # Letters below U+0130 have one lower-case form and are never composed of several characters.
+            if not self.plain or not stem.isalpha() or max(stem) >= "\u0130":
+                ids = array("i", self._whole(text)).tobytes()
+            elif len(stem) < len(text):
+                ids = self._learn(stem.encode()) + self._learn(text[len(stem):].encode())
             else:
-                ids = np.array(self._letters(word.decode()), dtype=np.int32).tobytes()
+                ids = array("i", self._letters(text)).tobytes()
         if len(self.words) >= CACHED_WORDS:
             self.words, self.older = {}, self.words
         self.words[word] = ids
@@ -82,17 +90,25 @@ class WordCache:
             found = [self._learn(w) if ids is None else ids for w, ids in zip(words, found)]
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
-    def decode(self, ids) -> str:
-        if self.tokens is None:
-            return self.tokenizer.decode(list(map(int, ids)), skip_special_tokens=False)
-        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 @lru_cache(maxsize=2)
 def word_cache(path: str) -> WordCache:
     return WordCache(path)
 
 
+@lru_cache(maxsize=1)
+def decoder(path: str) -> Callable[[np.ndarray], str]:
+    """The tokenizer's own decoding; one that only joins tokens by spaces is done from a plain list of them."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    size = 1 + max(tokenizer.get_vocab(with_added_tokens=True).values())
+    tokens = [tokenizer.id_to_token(k) or "" for k in range(size)]
+    return lambda ids: " ".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def chunks(text: str | None) -> list[bytes]:
     """Cut the UTF-8 text before white space where the hash of a window rolling over it says so.
 
@@ -155,11 +171,21 @@ def repeated_slots(texts: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, since tokens take several times the memory of their text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                     decode: bool = False) -> DataFrame:
     """Encode every text as the tokenizer file says, without adding special tokens.
 
     Returns the id and ``token_ids`` (array<int>) for each row; NULL and empty
     texts have no tokens. The tokens equal those of encoding each text whole.
+    With ``decode``, adds what ``decode_documents`` would, in the same Python
+    workers where possible.
 
     Texts are cut into content-defined chunks. A document whose chunks occur
     nowhere else is encoded where it is read. Chunks of the others are gathered by
@@ -175,10 +201,16 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         slots = _slots(parts)
         return bool(np.any(seen.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)))
 
-    @F.pandas_udf("array<int>")
-    def encode_unshared(batch: pd.Series) -> pd.Series:
+    def encode_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_cache(tokenizer_file).encode
-        return pd.Series([None if shares(chunks(t)) else encode(t) for t in batch], dtype=object)
+        for rows in in_pieces(batches):
+            texts = rows["body"].to_pylist()
+            alone = [k for k, text in enumerate(texts) if not shares(chunks(text))]
+            ids = [encode(texts[k]) for k in alone]
+            out = {"id": rows["id"].take(pa.array(alone, pa.int32())), "token_ids": pa.array(ids, pa.list_(pa.int32()))}
+            if decode:
+                out["decoded"] = pa.array(map(decoder(tokenizer_file), ids), pa.string())
+            yield pa.RecordBatch.from_pydict(out)
 
     def shared_parts(text: str) -> list[bytes]:
         parts = chunks(text)
@@ -202,7 +234,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     def encode(batch: pd.Series) -> pd.Series:
         return pd.Series([*map(word_cache(tokenizer_file).encode, batch)], dtype=object)
 
-    alone = rows.select("id", encode_unshared("body").alias("token_ids")).where("token_ids is not null")
+    texts = [F.lit("").alias("decoded")] * decode
+    schema = rows.select("id", F.array().cast("array<int>").alias("token_ids"), *texts).schema
+    alone = rows.mapInArrow(encode_unshared, schema)
     places = (rows.select("id", F.xxhash64("body").alias("hash"), F.posexplode(part_keys("body")).alias("pos", "key"))
               .groupBy("id", "hash", "pos", "key").agg(F.count(F.lit(1)).alias("copies")))
     parts = (rows.select(F.inline(part_texts("body"))).groupBy("key").agg(F.first("part").alias("part"))
@@ -211,14 +245,22 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 .agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"), F.max("copies").alias("copies"))
                 .select("id", F.flatten(F.col("parts.ids")).alias("token_ids"), F.explode(F.sequence(F.lit(1), "copies")))
                 .drop("col"))
+    if decode:
+        gathered = decode_documents(gathered, tokenizer_file)
     return alone.unionByName(gathered).withColumnRenamed("id", id_col)
 
 
-def decoded(token_ids: Column, tokenizer_file: str) -> Column:
-    """The text that the tokenizer makes of an array of ids, special tokens included; NULL counts as no ids."""
-    @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
-        back = word_cache(tokenizer_file).decode
-        return pd.Series([back(np.zeros(0, np.int32) if ids is None else ids) for ids in batch], dtype=object)
+def decode_documents(tokens: DataFrame, tokenizer_file: str, ids_col: str = "token_ids",
+                     text_col: str = "decoded") -> DataFrame:
+    """Add the text that the tokenizer makes of each row's ids, special tokens included; NULL counts as no ids.
 
-    return decode(token_ids)
+    ``text_col`` replaces a column of that name.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        back = decoder(tokenizer_file)
+        for rows in in_pieces(batches):
+            texts = [back(x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32)) for x in rows[ids_col]]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, text_col])
+
+    tokens = tokens.drop(text_col)
+    return tokens.mapInArrow(decode, tokens.select("*", F.lit("").alias(text_col)).schema)

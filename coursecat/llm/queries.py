@@ -58,11 +58,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    file = word_tokenizer()
-    tokens = bpe.encode_documents(table(spark, folder, "documents"), file)
+    tokens = bpe.encode_documents(table(spark, folder, "documents"), word_tokenizer(), decode=True)
     return tokens.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                         digest(bpe.decoded(F.col("token_ids"), file)).alias("decoded_sha256"))
+                         digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
