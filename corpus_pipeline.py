@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursecat.llm import bpe, decontaminate, line_dedup, quality, queries, simhash
-from coursecat.session import checkpoint_dir
+from coursecat.session import shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; every result is kept in the shared checkpoint folder."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    docs, place = queries.table(spark, sf_dir, "documents"), f"{folder.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    docs, place = queries.table(spark, sf_dir, "documents"), f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{place}/{number}")
         docs = spark.read.parquet(f"{place}/{number}")

@@ -27,7 +27,7 @@ OTHERS = [b for b in range(256) if b not in PRINTED]
 BYTE_LETTERS = "".join(chr(b) if b in PRINTED else chr(256 + OTHERS.index(b)) for b in range(256))
 # One in so many white-space positions ends a chunk.
 MEAN_WORDS_BITS = 7
-# Slots of the table that remembers which chunk hashes occur more than once.
+# Slots of each of the two tables that remember which chunk hashes occur more than once.
 SKETCH_BITS = 26
 CACHED_WORDS = 100_000
 ROWS_AT_ONCE = 200
@@ -147,30 +147,42 @@ def repaired(parts: list[bytes], encode: Callable[[str], np.ndarray]) -> list[by
 
 
 def _slots(parts: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(p) >> (64 - SKETCH_BITS) for p in parts], dtype=np.int64)
+    """Two slots per chunk, one in each table."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(p) for p in parts], dtype=np.uint64)
+    high, low = hashes >> np.uint64(64 - SKETCH_BITS), hashes & np.uint64((1 << SKETCH_BITS) - 1)
+    return np.stack([high, low + np.uint64(1 << SKETCH_BITS)]).astype(np.int64)
 
 
 def repeated_slots(texts: DataFrame) -> np.ndarray:
-    """A bitmap of 2**SKETCH_BITS slots, set where more than one chunk of the corpus falls.
+    """Two tables of 2**SKETCH_BITS bits, set where more than one chunk of the corpus falls.
 
-    Its size is fixed. Chunks whose slot is not set occur once for certain; others
-    may be shared, and are looked up exactly. In a corpus with many more chunks
-    than slots all of them are looked up.
+    Their size is fixed. A chunk with a slot that is not set occurs once for
+    certain; others may be shared, and are looked up exactly. In a corpus with
+    many more chunks than slots all of them are looked up.
     """
     @F.pandas_udf("array<int>")
     def slots(batch: pd.Series) -> pd.Series:
-        return pd.Series([_slots(chunks(t)).astype(np.int32) for t in batch], dtype=object)
+        return pd.Series([_slots(chunks(t)).ravel().astype(np.int32) for t in batch], dtype=object)
 
     slot = F.col("slot")
     words = (texts.select(F.explode(slots(F.col(texts.columns[0]))).alias("slot"))
              .groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .groupBy(F.shiftright(slot, 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (SKETCH_BITS - 6), dtype=np.uint64)
+    bitmap = np.zeros(2 << (SKETCH_BITS - 6), dtype=np.uint64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """Token ids as bytes, two for each where that is enough; the first byte tells."""
+    return b"\2" + ids.astype("<u2").tobytes() if not len(ids) or ids.max() < 65536 else b"\4" + ids.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype="<u2" if data[0] == 2 else np.int32, offset=1).astype(np.int32)
+
+
 def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Few rows at a time, since tokens take several times the memory of their text."""
     for batch in batches:
@@ -199,18 +211,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def shares(parts: list[bytes]) -> bool:
         slots = _slots(parts)
-        return bool(np.any(seen.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)))
+        return bool(np.any(np.all(seen.value[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1), axis=0)))
 
     def encode_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_cache(tokenizer_file).encode
         for rows in in_pieces(batches):
             texts = rows["body"].to_pylist()
             alone = [k for k, text in enumerate(texts) if not shares(chunks(text))]
-            ids = [encode(texts[k]) for k in alone]
-            out = {"id": rows["id"].take(pa.array(alone, pa.int32())), "token_ids": pa.array(ids, pa.list_(pa.int32()))}
-            if decode:
-                out["decoded"] = pa.array(map(decoder(tokenizer_file), ids), pa.string())
-            yield pa.RecordBatch.from_pydict(out)
+            yield finished(rows["id"].take(pa.array(alone, pa.int32())), [encode(texts[k]) for k in alone])
 
     def shared_parts(text: str) -> list[bytes]:
         parts = chunks(text)
@@ -230,9 +238,20 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
             known.update(new)
         return pd.Series(out, dtype=object)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def encode(batch: pd.Series) -> pd.Series:
-        return pd.Series([*map(word_cache(tokenizer_file).encode, batch)], dtype=object)
+        return pd.Series([packed(word_cache(tokenizer_file).encode(t)) for t in batch], dtype=object)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_pieces(batches):
+            ids = [np.concatenate([*map(unpacked, parts)]) for parts in rows["parts"].to_pylist()]
+            yield finished(rows["id"], ids)
+
+    def finished(keys: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+        out = {"id": keys, "token_ids": pa.array(ids, pa.list_(pa.int32()))}
+        if decode:
+            out["decoded"] = pa.array(map(decoder(tokenizer_file), ids), pa.string())
+        return pa.RecordBatch.from_pydict(out)
 
     texts = [F.lit("").alias("decoded")] * decode
     schema = rows.select("id", F.array().cast("array<int>").alias("token_ids"), *texts).schema
@@ -243,10 +262,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
              .select("key", encode("part").alias("ids")))
     gathered = (places.join(parts, "key").groupBy("id", "hash")
                 .agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("parts"), F.max("copies").alias("copies"))
-                .select("id", F.flatten(F.col("parts.ids")).alias("token_ids"), F.explode(F.sequence(F.lit(1), "copies")))
-                .drop("col"))
-    if decode:
-        gathered = decode_documents(gathered, tokenizer_file)
+                .select("id", F.col("parts.ids").alias("parts"), F.explode(F.sequence(F.lit(1), "copies")))
+                .drop("col").mapInArrow(join, schema))
     return alone.unionByName(gathered).withColumnRenamed("id", id_col)
 
 
