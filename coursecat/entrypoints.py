@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursecat.operators import profile
 from coursecat.operators.latest import newest_per_key
@@ -267,32 +267,38 @@ def usable_listing_pages(spark, root, start_row: int = 0) -> DataFrame:
     return L.usable_listing_pages(responses(spark, root), start_row)
 
 
-def listing_documents(spark, root, start_row: int = 0) -> DataFrame:
-    return L.listing_documents(responses(spark, root), start_row)
+def _crawl(spark, root, crawl_id: str | None) -> DataFrame:
+    """Landed answers of one crawl, or of all crawls."""
+    landed = responses(spark, root)
+    return landed if crawl_id is None else landed.where(F.col("crawl_id") == crawl_id)
 
 
-def _docs(spark, root, start_row: int = 0) -> DataFrame:
-    return L.listing_document_rows(responses(spark, root), start_row)
+def listing_documents(spark, root, start_row: int = 0, crawl_id: str | None = None) -> DataFrame:
+    return L.listing_documents(_crawl(spark, root, crawl_id), start_row)
 
 
-def flatten_listing_courses(spark, root) -> DataFrame:
-    return L.flatten_listing_courses(_docs(spark, root))
+def _docs(spark, root, crawl_id: str | None) -> DataFrame:
+    return L.listing_document_rows(_crawl(spark, root, crawl_id), 0)
 
 
-def flatten_training_areas(spark, root) -> DataFrame:
-    return L.flatten_training_areas(_docs(spark, root))
+def flatten_listing_courses(spark, root, crawl_id: str | None = None) -> DataFrame:
+    return L.flatten_listing_courses(_docs(spark, root, crawl_id))
 
 
-def flatten_languages(spark, root) -> DataFrame:
-    return L.flatten_languages(_docs(spark, root))
+def flatten_training_areas(spark, root, crawl_id: str | None = None) -> DataFrame:
+    return L.flatten_training_areas(_docs(spark, root, crawl_id))
 
 
-def flatten_featured_tags(spark, root) -> DataFrame:
-    return L.flatten_featured_tags(_docs(spark, root))
+def flatten_languages(spark, root, crawl_id: str | None = None) -> DataFrame:
+    return L.flatten_languages(_docs(spark, root, crawl_id))
 
 
-def flatten_scheme_tags(spark, root) -> DataFrame:
-    return L.flatten_scheme_tags(_docs(spark, root))
+def flatten_featured_tags(spark, root, crawl_id: str | None = None) -> DataFrame:
+    return L.flatten_featured_tags(_docs(spark, root, crawl_id))
+
+
+def flatten_scheme_tags(spark, root, crawl_id: str | None = None) -> DataFrame:
+    return L.flatten_scheme_tags(_docs(spark, root, crawl_id))
 
 
 def valid_detail_payloads(spark, root) -> DataFrame:

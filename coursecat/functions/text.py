@@ -17,6 +17,7 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -36,9 +37,9 @@ def to_whole_number(col) -> Column:
 
 
 def to_decimal_number(col) -> Column:
-    """Read text as a double; blank, NaN, 'None' or junk give NULL."""
-    value = _col(col).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Read a decimal number as a double; anything else, and numbers too large for one, give NULL."""
+    value = F.when(_col(col).cast("string").rlike(_DECIMAL), _col(col).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def to_day(col) -> Column:

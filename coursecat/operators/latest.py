@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from coursecat.operators.pinning import pin
 from coursecat.schemas import STAMP
 
 _RN = "_row_number"
@@ -52,11 +53,11 @@ def newest_attributes(df: DataFrame, key: str, columns: Sequence[str],
 
     The newest row is picked per key first (partially limited before the
     shuffle), then joined back on the key, so a key holding many rows is never
-    sorted whole in one window task; adaptive execution splits a skewed join
-    partition. A NULL in the newest row wins over older non-NULL values.
+    sorted whole in one window task. The picks are written out first: joined as a
+    plain table, they let adaptive execution split the rows of a hot key. A NULL in the newest row wins over older non-NULL values.
     """
     newest = newest_values(df, key, columns, stamp)
-    renamed = newest.select(key, *[F.col(c).alias(f"_newest_{c}") for c in columns])
+    renamed = pin(newest.select(key, *[F.col(c).alias(f"_newest_{c}") for c in columns]))
     joined = df.join(renamed, on=key, how="left")
     return joined.select(*[F.col(f"_newest_{c}").alias(c) if c in columns else F.col(c)
                            for c in df.columns])

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from coursecat.session import checkpoint_dir
+from coursecat.session import shared_folder
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -16,9 +16,6 @@ def pin(df: DataFrame) -> DataFrame:
     names and read back, so later branches read the columns they need from shared
     storage and a lost executor does not force recomputation.
     """
-    folder = checkpoint_dir(df.sparkSession)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    path = f"{folder.rstrip('/')}/pinned-{uuid.uuid4().hex}.parquet"
+    path = f"{shared_folder(df.sparkSession)}/pinned-{uuid.uuid4().hex}.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,7 +20,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from coursecat.operators.defaults import stamp_snapshot
 from coursecat.operators.latest import newest_per_key
 from coursecat.operators.profile import compaction_counts
-from coursecat.operators.sizing import broadcast_if_small
 from coursecat.operators.pinning import pin
 from coursecat.plans import courses as C
 from coursecat.plans import providers as P
@@ -77,9 +76,9 @@ def merge_new_keys(current: DataFrame, new_rows: DataFrame, keys: list[str]) ->
     """Newest row per key of ``current`` when only the keys of ``new_rows`` can hold several rows.
 
     Rows of other keys pass through untouched (a NULL-safe anti join against the
-    new keys, broadcast when small); only the touched keys are shuffled and picked.
+    new keys); only the touched keys are shuffled and picked.
     """
-    new_keys = broadcast_if_small(new_rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct())
+    new_keys = new_rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
     same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys])
     untouched = current.join(new_keys, same, "left_anti")
     touched = current.join(new_keys, same, "left_semi")

@@ -18,7 +18,6 @@ from coursecat.functions.json import (
 from coursecat.functions.text import strip_text
 from coursecat.operators.latest import first_per_group
 from coursecat.operators.pinning import pin
-from coursecat.operators.sizing import broadcast_if_small
 from coursecat.schemas import CRN
 from coursecat.sources.landing import listing_responses
 
@@ -52,7 +51,7 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
     pages = parsed_listing_pages(responses)
     if start_row is None:
         first = pages.groupBy("crawl_id").agg(page_base(F.min("start_row")).alias(_BASE))
-        pages = pages.join(broadcast_if_small(first), on="crawl_id")
+        pages = pages.join(first, on="crawl_id")
     else:
         pages = pages.withColumn(_BASE, page_base(max(start_row, 0)))
     aligned = pages.where((F.col("start_row") >= F.col(_BASE))
@@ -70,8 +69,7 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
                      .where(F.col("_first") > 0).select("crawl_id", F.lit(0).cast("bigint").alias(_CUT)))
     cuts = (bad.unionByName(gaps.select("crawl_id", F.col(_IDX).alias(_CUT))).unionByName(first_missing)
             .groupBy("crawl_id").agg(F.min(_CUT).alias(_CUT)))
-    # One row per crawl: broadcast when the crawl count is within the bound.
-    usable = pages.join(broadcast_if_small(cuts), on="crawl_id").where(F.col(_IDX) < F.col(_CUT))
+    usable = pages.join(cuts, on="crawl_id").where(F.col(_IDX) < F.col(_CUT))
     return usable.drop(_CUT, _IDX, _BASE)
 
 

@@ -6,12 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from coursecat.operators.pinning import pin
 from coursecat.functions.address import ADDRESS_PARTS, address_key, complete_address
 from coursecat.functions.text import month_start, to_day
 from coursecat.operators.collect import blank_filled_set, empty_if_null
 from coursecat.operators.defaults import fill_defaults
 from coursecat.operators.latest import newest_per_key
-from coursecat.operators.sizing import broadcast_if_small
 from coursecat.plans.courses import latest_training_area
 from coursecat.plans.providers import provider_of_course
 from coursecat.schemas import CRN
@@ -57,8 +57,8 @@ def room_usage(course_runs: DataFrame) -> DataFrame:
 def model_locations(course_runs: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each complete run address geocoded by postal code; a repeated code multiplies rows."""
     rooms = room_usage(course_runs)
-    lookup = broadcast_if_small(addresses.select(
-        F.col("postal_code"), "block_number", "road_name", "latitude", "longitude"))
+    lookup = addresses.select(
+        F.col("postal_code"), "block_number", "road_name", "latitude", "longitude")
     joined = rooms.join(lookup, rooms["address_postal_code"] == lookup["postal_code"], "left")
     out = joined.select(
         KEY, "address_postal_code",
@@ -109,8 +109,9 @@ def model_course_runs(course_runs: DataFrame, courses: DataFrame, training_areas
     provider = provider_of_course(courses).drop("course_fees")
     area = latest_training_area(training_areas)
     roster = run_roster(trainers)
-    out = (runs.join(provider, on=CRN, how="left")
-           .join(area, on=CRN, how="left")
+    # One table of facts per course, written out, so that the runs of a hot course can be split.
+    facts = pin(provider.join(area, on=CRN, how="full"))
+    out = (runs.join(facts, on=CRN, how="left")
            .join(roster, on=RUN, how="left")
            .withColumn("trainer_uuids", empty_if_null("trainer_uuids")))
     out = fill_defaults(out, {"count_trainers_with_info": 0})
@@ -146,7 +147,7 @@ def runs_by_month_and_mode(course_runs: DataFrame) -> DataFrame:
 def ungeocoded_postal_codes(course_runs: DataFrame, addresses: DataFrame) -> DataFrame:
     """Postal codes of complete run addresses missing from the lookup, with runs and courses."""
     complete = course_runs.where(complete_address())
-    codes = broadcast_if_small(addresses.select(F.col("postal_code").alias("address_postal_code")).distinct())
+    codes = addresses.select(F.col("postal_code").alias("address_postal_code")).distinct()
     missing = complete.join(codes, on="address_postal_code", how="left_anti")
     return missing.groupBy("address_postal_code").agg(
         F.count_distinct(RUN).alias("count_course_runs"),

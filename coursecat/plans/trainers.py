@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from coursecat.operators.pinning import pin
 from coursecat.functions.identity import age_label, birth_year
 from coursecat.functions.text import month_start, to_day
 from coursecat.operators.collect import blank_filled_set, empty_if_null
@@ -68,8 +69,9 @@ def trainer_course_bridge(trainers: DataFrame, training_areas: DataFrame,
     pairs = identified_trainers(trainers).select(UUID, CRN).distinct()
     area = latest_training_area(training_areas)
     providers = course_providers(courses)
-    return (pairs.join(area, on=CRN, how="left")
-            .join(providers, on=CRN, how="left")
+    # One table of facts per course, written out, so that the trainers of a hot course can be split.
+    facts = pin(area.join(providers, on=CRN, how="full"))
+    return (pairs.join(facts, on=CRN, how="left")
             .select(UUID, CRN, AREA_ID, AREA_TEXT, UEN, NAME))
 
 
@@ -167,7 +169,7 @@ def model_trainers(trainers: DataFrame, training_areas: DataFrame, courses: Data
            .withColumn("count_training_partners", F.coalesce("count_training_partners", zero))
            .withColumn("count_areas_of_training", F.coalesce("count_areas_of_training", zero))
            .withColumn("count_courses", F.coalesce("count_courses", zero)))
-    return out.select(*MODEL_TRAINERS_COLUMNS).orderBy(F.col("count_areas_of_training").desc())
+    return out.select(*MODEL_TRAINERS_COLUMNS).orderBy(F.col("count_areas_of_training").desc(), UUID)
 
 
 def trainer_workload(trainers: DataFrame, course_runs: DataFrame) -> DataFrame:

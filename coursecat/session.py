@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for TIMESTAMP_NTZ arithmetic, ANSI
@@ -49,6 +51,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Where none is set, a local session gets one of its own; a cluster must name one."""
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="checkpoints-"))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return the configured checkpoint folder, setting ``fallback`` only when none is set."""
     current = checkpoint_dir(spark)

@@ -2,12 +2,14 @@
 
 A stateful streaming aggregation by crawl id; the running totals live in the
 state store of the checkpoint. Each micro-batch appends the complete (small)
-summary tagged with its batch id; readers take the newest batch, and a replayed
-batch only repeats identical rows, which readers drop.
+summary with the time of writing; readers take the newest, also after the stream
+was started anew.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +26,11 @@ def crawl_monitor_stream(stream: DataFrame) -> DataFrame:
 def stream_crawl_monitor(spark: SparkSession, source_path: str, target_path: str, checkpoint: str,
                          available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the monitor; the summary table at ``target_path`` is replaced each micro-batch."""
+    """Start the monitor; each micro-batch adds the whole summary at ``target_path``."""
     summary = crawl_monitor_stream(read_response_stream(spark, source_path, max_files_per_trigger))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target_path)
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        batch.withColumn("written_ns", F.lit(time.time_ns())).write.mode("append").parquet(target_path)
 
     writer = (summary.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -39,5 +41,5 @@ def stream_crawl_monitor(spark: SparkSession, source_path: str, target_path: str
 def read_crawl_monitor(spark: SparkSession, target_path: str) -> DataFrame:
     """The newest summary written by the monitor stream."""
     summaries = spark.read.parquet(target_path)
-    newest = summaries.select(F.max("batch_id")).scalar()
-    return summaries.where(F.col("batch_id") == newest).drop("batch_id").distinct()
+    newest = summaries.select(F.max("written_ns")).scalar()
+    return summaries.where(F.col("written_ns") == newest).drop("written_ns")

@@ -12,9 +12,9 @@ micro-batch runs in ``foreachBatch``:
 * listing answers: usable pages depend on the whole crawl (a missing page stops
   it), so each batch appends its answers to a landed log, re-derives the rows of
   the crawls it touched from every answer landed so far, appends them to a
-  derived log tagged with the batch id, and rebuilds ``courses`` as the
-  newest-row compaction of the rows stored before the stream started plus, per
-  crawl, the rows derived by the newest batch that touched it.
+  derived log under a new version, and rebuilds ``courses`` as the newest-row
+  compaction of the rows stored before the stream started plus, per crawl, the
+  rows of its newest version, which may be none.
 
 Both logs are append-only: a replayed batch appends the same rows again, and
 those exact repeats collapse in page de-duplication and in compaction.
@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursecat.operators.latest import newest_per_key
-from coursecat.operators.sizing import broadcast_if_small
 from coursecat.plans.detail import flatten_course_details, valid_detail_rows
+from coursecat.plans.jobs import is_compacted
 from coursecat.plans.listing import flatten_listing_courses, listing_document_rows
 from coursecat.schemas import COURSE_DETAILS, COURSES, CRN, RESPONSES, STAMP
 from coursecat.sources.catalogue import Catalogue
@@ -66,28 +66,24 @@ def detail_rows_of_batch(batch: DataFrame) -> DataFrame:
 def merge_detail_batch(cat: Catalogue, batch: DataFrame) -> None:
     """Upsert one batch of landed answers into ``course_details`` by the newest-row rule.
 
-    The first merge compacts the whole stored table. Once a marker records
-    that, later merges re-pick only the keys the batch touches: stored rows of
-    other keys pass through without a shuffle or sort (a NULL-safe anti join
-    against the batch's keys, broadcast when small). A batch without valid
-    detail payloads leaves the table untouched.
+    A table that already holds one row per key (checked by counting keys) is
+    merged key by key: rows of keys that the batch does not touch pass through
+    unsorted. Any other table is compacted whole, even if the batch has no valid
+    payload, so repeats that were stored or appended meanwhile never stay.
     """
     rows = detail_rows_of_batch(batch)
-    if rows.isEmpty():
-        return
     current = cat.scan(COURSE_DETAILS.name)
-    fs, marker = cat._fs(_state(cat, "course_details_compacted"))
-    if not fs.exists(marker):
+    if not is_compacted(cat, COURSE_DETAILS):
         merged = newest_per_key(current.unionByName(rows), [CRN])
+    elif rows.isEmpty():
+        return
     else:
-        keys = broadcast_if_small(rows.select(F.col(CRN).alias("_key")).distinct())
+        keys = rows.select(F.col(CRN).alias("_key")).distinct()
         same = current[CRN].eqNullSafe(keys["_key"])
         untouched = current.join(keys, same, "left_anti")
         touched = current.join(keys, same, "left_semi")
         merged = untouched.unionByName(newest_per_key(touched.unionByName(rows), [CRN]))
     cat.replace(COURSE_DETAILS.name, merged)
-    if not fs.exists(marker):
-        fs.create(marker).close()
 
 
 def stream_detail_upsert(spark: SparkSession, source_path: str, root: str, checkpoint: str,
@@ -114,25 +110,33 @@ def derive_crawl_rows(answers: DataFrame) -> DataFrame:
     return rows.join(stamps, on="crawl_id").select(*COURSES.columns, "crawl_id")
 
 
-def merge_listing_batch(cat: Catalogue, batch: DataFrame, batch_id: int) -> None:
-    """Record one batch of listing answers and rebuild ``courses`` for the crawls it touched."""
+def merge_listing_batch(cat: Catalogue, batch: DataFrame) -> None:
+    """Record one batch of listing answers and rebuild ``courses`` for the crawls it touched.
+
+    Every merge writes the rows of its crawls under a new version and then notes
+    the version of each crawl, also where nothing is left of it. Versions count up
+    from what is stored, so a stream that starts over supersedes older rows.
+    """
     spark = cat.spark
     listing = batch.where(F.col("endpoint") == LISTING)
     if listing.isEmpty():
         return
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    listing.select("*", tag).write.mode("append").parquet(_state(cat, "listing_landed"))
-    landed = (spark.read.schema(RESPONSES.ddl + ", batch_id bigint")
-              .parquet(_state(cat, "listing_landed")).drop("batch_id"))
+    listing.write.mode("append").parquet(_state(cat, "listing_landed"))
+    landed = spark.read.schema(RESPONSES.schema).parquet(_state(cat, "listing_landed"))
     touched = listing.select("crawl_id").distinct()
     derived = derive_crawl_rows(landed.join(touched, on="crawl_id", how="left_semi"))
+    notes = _state(cat, "listing_versions")
+    fs, path = cat._fs(notes)
+    versions = "crawl_id string, version bigint"
+    stored = spark.read.schema(versions).parquet(notes).agg(F.max("version")).first()[0] if fs.exists(path) else None
+    tag = F.lit((stored or 0) + 1).cast("bigint").alias("version")
     derived.select("*", tag).write.mode("append").parquet(_state(cat, "listing_derived"))
+    touched.select("crawl_id", tag).write.mode("append").parquet(notes)
+
     base = spark.read.schema(COURSES.schema).parquet(_state(cat, "courses_base"))
-    every = spark.read.schema(COURSES.ddl + ", crawl_id string, batch_id bigint").parquet(
-        _state(cat, "listing_derived"))
-    # Per crawl, only the rows of the newest batch that touched it count.
-    newest = every.groupBy("crawl_id").agg(F.max("batch_id").alias("batch_id"))
-    current = every.join(newest, on=["crawl_id", "batch_id"], how="left_semi").drop("crawl_id", "batch_id")
+    every = spark.read.schema(COURSES.ddl + ", crawl_id string, version bigint").parquet(_state(cat, "listing_derived"))
+    newest = spark.read.schema(versions).parquet(notes).groupBy("crawl_id").agg(F.max("version").alias("version"))
+    current = every.join(newest, on=["crawl_id", "version"], how="left_semi").drop("crawl_id", "version")
     cat.replace(COURSES.name, newest_per_key(base.unionByName(current), [CRN]))
 
 
@@ -147,5 +151,5 @@ def stream_listing_upsert(spark: SparkSession, source_path: str, root: str, chec
         cat.scan(COURSES.name).write.parquet(base)
     stream = read_response_stream(spark, source_path, max_files_per_trigger)
     return _start(stream.where(F.col("endpoint") == LISTING),
-                  lambda batch, batch_id: merge_listing_batch(cat, batch, batch_id),
+                  lambda batch, _batch_id: merge_listing_batch(cat, batch),
                   checkpoint, available_now)

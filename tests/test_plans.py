@@ -53,7 +53,7 @@ def test_identified_trainer_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(trainer_uuid), Not(EqualTo(trainer_uuid,))]" in plan
 
 
-def test_lookup_is_broadcast_after_size_check(spark, sf001):
+def test_small_lookup_is_broadcast_by_measured_bytes(spark, sf001):
     plan = plan_text(entrypoints.model_locations(spark, sf001))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
 
