@@ -133,6 +133,8 @@ def main_text(html: str | None) -> str:
     short lines at both ends stay.
     """
     lines = page_lines(html or "")
+    if not lines:
+        return ""
     texts = [" ".join("".join(line.parts).split()) for line in lines]
     marked = any(line.article and not line.aside for line in lines)
     weights = np.zeros(len(lines))
