@@ -48,6 +48,11 @@ def compact_courses(spark, root) -> DataFrame:
     return C.compact_courses(catalogue(spark, root).scan("courses"))
 
 
+def compact_table(spark, root, table_name: str = "course_runs") -> DataFrame:
+    """The newest whole row per key of one raw table; any other name fails with KeyError."""
+    return newest_per_key(catalogue(spark, root).scan(table_name), list(RAW_TABLES[table_name].key))
+
+
 def compact_trainers(spark, root) -> DataFrame:
     return newest_per_key(catalogue(spark, root).scan("trainers"), list(RAW_TABLES["trainers"].key))
 
