@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursecat.operators import profile
 from coursecat.operators.latest import newest_per_key
+from coursecat.plans import checks as K
 from coursecat.plans import courses as C
 from coursecat.plans import detail as D
 from coursecat.plans import estimates as X
+from coursecat.plans import history as H
+from coursecat.plans import jobs as J
 from coursecat.plans import listing as L
 from coursecat.plans import responses as A
 from coursecat.plans import worklist as W
 from coursecat.plans import providers as P
 from coursecat.plans import reports as R
 from coursecat.plans import runs as U
+from coursecat.plans import search as S
 from coursecat.plans import trainers as T
 from coursecat.schemas import RAW_TABLES
 from coursecat.session import apply_runtime_conf
@@ -93,6 +97,11 @@ def model_courses(spark, root) -> DataFrame:
                            t["mode_of_trainings"], t["job_roles"])
 
 
+def search_courses(spark, root, query: str = "data analysis", k: int = 10) -> DataFrame:
+    cat = catalogue(spark, root)
+    return S.search_courses(cat.scan("courses"), cat.scan("course_details"), query, k)
+
+
 # ---- providers -------------------------------------------------------------
 def attach_attendance(spark, root) -> DataFrame:
     cat = catalogue(spark, root)
@@ -206,6 +215,11 @@ def model_trainers(spark, root, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     return T.model_trainers(cat.scan("trainers"), cat.scan("training_areas"), cat.scan("courses"), as_of)
 
 
+def trainer_model_history(spark, root) -> DataFrame:
+    cat = catalogue(spark, root)
+    return H.trainer_model_history(cat.scan("trainers"), cat.scan("training_areas"), cat.scan("courses"))
+
+
 def trainer_workload(spark, root) -> DataFrame:
     cat = catalogue(spark, root)
     return T.trainer_workload(cat.scan("trainers"), cat.scan("course_runs"))
@@ -237,6 +251,11 @@ def orphan_satellite_keys(spark, root) -> DataFrame:
     return R.orphan_satellite_keys(t.pop("courses"), t)
 
 
+def check_models(spark, root, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Checks of the models as a build from the raw tables would give them."""
+    return K.check_models(J.model_frames(catalogue(spark, root), as_of))
+
+
 def delisted_courses(spark, root) -> DataFrame:
     return R.delisted_courses(catalogue(spark, root).scan("courses"))
 
@@ -355,6 +374,11 @@ def assign_detail_batches(spark, root, start_from: str | None = None, size: int
     return W.assign_detail_batches(catalogue(spark, root).scan("courses"), start_from, size)
 
 
+def detail_refetch_worklist(spark, root) -> DataFrame:
+    cat = catalogue(spark, root)
+    return W.detail_refetch_worklist(responses(spark, root), cat.scan("courses"), cat.scan("course_details"))
+
+
 def source_row_check(spark, root) -> DataFrame:
     return W.source_row_check(catalogue(spark, root).scan("courses"))
 

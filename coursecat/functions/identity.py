@@ -38,7 +38,7 @@ def birth_year(id_number) -> Column:
             .when(ok & (prefix == CENTURY_2000_PREFIX), F.concat(F.lit("20"), dd)))
 
 
-def age_label(id_number, year_of_birth, as_of: dt.date | str) -> Column:
+def age_label(id_number, year_of_birth, as_of: dt.date | str | Column) -> Column:
     """Age in calendar years as text, '<n> or older', or 'Unknown'.
 
     The 'or older' branch applies to an upper-case S followed by two digits below

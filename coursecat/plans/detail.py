@@ -48,11 +48,15 @@ DETAIL_FIELDS = (
 )
 
 
-def flatten_course_details(payloads: DataFrame) -> DataFrame:
+# Columns of the payload that its rows carry along.
+KEEP = ("response_id",)
+
+
+def flatten_course_details(payloads: DataFrame, keep: tuple[str, ...] = KEEP) -> DataFrame:
     """One course_details row per valid payload (without the stamp)."""
     qualification = object_or_empty(member("d", "$.qualificationAttained"))
     return payloads.select(
-        "response_id", _crn(),
+        *keep, _crn(),
         *[json_field("d", f"$.{field}").alias(column) for column, field in DETAIL_FIELDS],
         json_integer("d", "$.courseAttendeeCount").alias("count_attendees"),
         json_field(qualification, "$.qualificationAttainedCode").alias("qualification_attained_id"),
@@ -60,11 +64,11 @@ def flatten_course_details(payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_training_modes(payloads: DataFrame) -> DataFrame:
+def flatten_training_modes(payloads: DataFrame, keep: tuple[str, ...] = KEEP) -> DataFrame:
     """One row per modeOfTrainings element; a non-object element gives a blank description."""
-    modes = payloads.select("response_id", _crn(), F.explode(json_array("d", "$.modeOfTrainings")).alias("_m"))
+    modes = payloads.select(*keep, _crn(), F.explode(json_array("d", "$.modeOfTrainings")).alias("_m"))
     description = F.when(is_object("_m"), json_field("_m", "$.description")).otherwise(F.lit(""))
-    return modes.select("response_id", CRN, description.alias("mode_of_training_description"))
+    return modes.select(*keep, CRN, description.alias("mode_of_training_description"))
 
 
 # Run element field behind each column of the course_runs table.
@@ -86,19 +90,19 @@ RUN_FIELDS = (
 )
 
 
-def _object_runs(payloads: DataFrame) -> DataFrame:
-    runs = payloads.select("response_id", _crn(), F.explode(json_array("d", "$.courseRuns")).alias("_r"))
+def _object_runs(payloads: DataFrame, keep: tuple[str, ...] = KEEP) -> DataFrame:
+    runs = payloads.select(*keep, _crn(), F.explode(json_array("d", "$.courseRuns")).alias("_r"))
     return runs.where(is_object("_r"))
 
 
-def flatten_course_runs(payloads: DataFrame) -> DataFrame:
+def flatten_course_runs(payloads: DataFrame, keep: tuple[str, ...] = KEEP) -> DataFrame:
     """One course_runs row per object element of courseRuns; other elements are skipped."""
     cols = []
     for column, field in RUN_FIELDS:
         path = f"$.{field}"
         expr = json_integer("_r", path) if column == "course_intake_size" else json_field("_r", path)
         cols.append(expr.alias(column))
-    return _object_runs(payloads).select("response_id", CRN, *cols)
+    return _object_runs(payloads, keep).select(*keep, CRN, *cols)
 
 
 # Trainer object field behind each column of the trainers table.
@@ -115,20 +119,20 @@ TRAINER_FIELDS = (
 )
 
 
-def flatten_trainers(payloads: DataFrame) -> DataFrame:
+def flatten_trainers(payloads: DataFrame, keep: tuple[str, ...] = KEEP) -> DataFrame:
     """One trainers row per object link of each object run; a missing trainer gives blanks."""
-    runs = _object_runs(payloads).select("response_id", CRN, json_field("_r", "$.courseRunId").alias("course_run_id"),
+    runs = _object_runs(payloads, keep).select(*keep, CRN, json_field("_r", "$.courseRunId").alias("course_run_id"),
                                          F.explode(json_array("_r", "$.linkCourseRunTrainer")).alias("_l"))
     links = runs.where(is_object("_l")).withColumn("_t", object_or_empty(member("_l", "$.trainer")))
-    return links.select("response_id", CRN, "course_run_id",
+    return links.select(*keep, CRN, "course_run_id",
                         *[json_field("_t", f"$.{field}").alias(column) for column, field in TRAINER_FIELDS])
 
 
-def flatten_job_roles(payloads: DataFrame) -> DataFrame:
+def flatten_job_roles(payloads: DataFrame, keep: tuple[str, ...] = KEEP) -> DataFrame:
     """Comma-separated job roles split, stripped, blanks dropped, repeats kept."""
     text = F.when(is_string("d", "$.relevantJobRoles"), json_text("d", "$.relevantJobRoles"))
     pieces = F.filter(F.transform(F.split(text, ","), strip_text), lambda p: p != "")
-    return payloads.select("response_id", _crn(), F.explode(pieces).alias("job_role"))
+    return payloads.select(*keep, _crn(), F.explode(pieces).alias("job_role"))
 
 
 DETAIL_FLATTENERS = {

@@ -26,17 +26,20 @@ from coursecat.plans import providers as P
 from coursecat.plans import runs as U
 from coursecat.plans import trainers as T
 from coursecat.plans.detail import DETAIL_FLATTENERS, valid_detail_rows
-from coursecat.plans.listing import LISTING_FLATTENERS, listing_document_rows
+from coursecat.plans.listing import LISTING_FLATTENERS, listing_document_rows, stamped_documents
 from coursecat.plans.responses import quarantine_bad_responses
 from coursecat.plans.worklist import require_rows, source_row_check, worklist_keys
-from coursecat.schemas import CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES, TableSpec
+from coursecat.schemas import CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES, STAMP, TableSpec
 from coursecat.sources.catalogue import MODELS, Catalogue
+from coursecat.sources.landing import detail_responses
 
 REPORT_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("rows_before", LongType()),
     StructField("rows_after", LongType()),
 ])
+BACKFILL_SCHEMA = StructType([StructField("table_name", StringType()),
+                              *[StructField(name, LongType()) for name in ("stored_rows", "new_rows", "rows_after")]])
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 MODEL_COUNT_SCHEMA = StructType([StructField("model_name", StringType()), StructField("row_count", LongType())])
 
@@ -157,13 +160,53 @@ def ingest_details(spark: SparkSession, root: str, responses: DataFrame,
     courses = cat.scan("courses")
     require_rows(source_row_check(courses))
     keys = worklist_keys(courses, start_from).where(F.col(CRN).isNotNull())
-    payloads, failure = _prepare(lambda: pin(valid_detail_rows(responses).join(keys, on=CRN, how="left_semi")))
+    payloads, failure = _prepare(lambda: listed_payloads(responses, keys))
     return _append_and_compact(
         cat, DETAIL_TABLES,
         lambda spec: stamp_snapshot(DETAIL_FLATTENERS[spec.name](_ready(payloads, failure)).drop("response_id"),
                                     accessed_at))
 
 
+def listed_payloads(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """Valid payloads of the requested ``keys``, kept once for all flatteners without the body they were parsed from."""
+    wanted = detail_responses(responses).join(keys, on=CRN, how="left_semi")
+    return pin(valid_detail_rows(wanted).select("response_id", "fetched_at", "d"))
+
+
+def backfill_landed_responses(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
+    """Bring all ten raw tables up to date with every landed crawl and detail answer.
+
+    Listings go first, each crawl from its smallest landed offset and stamped with
+    its first fetch; then the payloads of all courses that are now listed, stamped
+    with their own. Reports per table the rows stored before, the rows that the
+    answers gave and the distinct keys kept. A second run changes nothing. If a
+    table fails, the others are still compacted before the job does.
+    """
+    cat = Catalogue(spark, root)
+    stored = {name: cat.count(name) for name in RAW_TABLES}
+    rows, failures = [], []
+
+    def ingest(specs, flatteners, build) -> None:
+        source, failure = _prepare(build)
+        try:
+            rows.extend(_append_and_compact(
+                cat, specs, lambda spec: flatteners[spec.name](_ready(source, failure), keep=(STAMP,))).collect())
+        except JobFailed as exc:
+            failures.append(exc)
+
+    def payloads() -> DataFrame:
+        listed = worklist_keys(cat.scan("courses")).where(F.col(CRN).isNotNull())
+        return listed_payloads(responses, listed).withColumnRenamed("fetched_at", STAMP)
+
+    ingest(LISTING_TABLES, LISTING_FLATTENERS, lambda: pin(stamped_documents(responses)))
+    ingest(DETAIL_TABLES, DETAIL_FLATTENERS, payloads)
+    if failures:
+        raise failures[0]
+    return spark.createDataFrame(
+        [(r.table_name, stored[r.table_name], r.rows_before - stored[r.table_name], r.rows_after) for r in rows],
+        BACKFILL_SCHEMA)
+
+
 def compact_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Compact all ten raw tables on their keys; report rows before and after."""
     return _append_and_compact(Catalogue(spark, root), RAW_TABLES.values(), lambda spec: None)

@@ -18,7 +18,7 @@ from coursecat.functions.json import (
 from coursecat.functions.text import strip_text
 from coursecat.operators.latest import first_per_group
 from coursecat.operators.pinning import pin
-from coursecat.schemas import CRN
+from coursecat.schemas import CRN, STAMP
 from coursecat.sources.landing import listing_responses
 
 # Groups returned per listing request; page offsets are multiples of it.
@@ -59,7 +59,10 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
     aligned = aligned.withColumn(_IDX, ((F.col("start_row") - F.col(_BASE)) / PAGE_SIZE).cast("bigint"))
     # Several answers at one offset: the smallest response_id counts. The pages
     # feed the cut-off branches and the final filter, so they are computed once.
-    pages = pin(first_per_group(aligned, ["crawl_id", "start_row"], [F.col("response_id").asc()]))
+    # Only the parsed groups of good pages travel and are stored, not the bodies.
+    narrow = aligned.select("crawl_id", "start_row", "response_id", "fetched_at", "n_groups", _IDX, "_good",
+                            F.when(F.col("_good"), F.col("_groups")).alias("_groups"))
+    pages = pin(first_per_group(narrow, ["crawl_id", "start_row"], [F.col("response_id").asc()]))
 
     present = pages.select("crawl_id", _IDX, "_good")
     bad = present.where(~F.col("_good")).select("crawl_id", F.col(_IDX).alias(_CUT))
@@ -70,7 +73,7 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
     cuts = (bad.unionByName(gaps.select("crawl_id", F.col(_IDX).alias(_CUT))).unionByName(first_missing)
             .groupBy("crawl_id").agg(F.min(_CUT).alias(_CUT)))
     usable = pages.join(cuts, on="crawl_id").where(F.col(_IDX) < F.col(_CUT))
-    return usable.drop(_CUT, _IDX, _BASE)
+    return usable.drop(_CUT, _IDX)
 
 
 def usable_listing_pages(responses: DataFrame, start_row: int | None = 0) -> DataFrame:
@@ -121,6 +124,13 @@ COURSE_FIELDS = (
 )
 
 
+def stamped_documents(responses: DataFrame) -> DataFrame:
+    """Documents of every landed crawl, run from its smallest offset and stamped with its first fetch."""
+    listing = listing_responses(responses)
+    stamps = listing.groupBy("crawl_id").agg(F.min("fetched_at").alias(STAMP))
+    return listing_document_rows(listing, start_row=None).join(stamps, on="crawl_id")
+
+
 def _crn() -> Column:
     return json_field("doc", "$.Course_Ref_No").alias(CRN)
 
@@ -135,37 +145,37 @@ def flatten_listing_courses(docs: DataFrame, keep: tuple[str, ...] = ()) -> Data
     return docs.select(*cols)
 
 
-def flatten_training_areas(docs: DataFrame) -> DataFrame:
+def flatten_training_areas(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Area ids and texts paired by position, stopping at the shorter array."""
     empty = F.array().cast("array<variant>")
     ids = F.coalesce(json_array("doc", "$.Area_of_Training"), empty)
     texts = F.coalesce(json_array("doc", "$.Area_of_Training_text"), empty)
-    pairs = docs.select(_crn(), texts.alias("_texts"), F.posexplode(ids).alias("_pos", "_id"))
+    pairs = docs.select(*keep, _crn(), texts.alias("_texts"), F.posexplode(ids).alias("_pos", "_id"))
     pairs = pairs.where(F.col("_pos") < F.size("_texts"))
     return pairs.select(
-        CRN, json_text("_id").alias("area_of_training_id"),
+        *keep, CRN, json_text("_id").alias("area_of_training_id"),
         json_text(F.try_element_at("_texts", F.col("_pos") + 1)).alias("area_of_training_text"))
 
 
-def _explode_texts(docs: DataFrame, field: str, column: str, strip: bool) -> DataFrame:
-    items = docs.select(_crn(), F.explode(json_array("doc", f"$.{field}")).alias("_e"))
+def _explode_texts(docs: DataFrame, keep: tuple[str, ...], field: str, column: str, strip: bool) -> DataFrame:
+    items = docs.select(*keep, _crn(), F.explode(json_array("doc", f"$.{field}")).alias("_e"))
     value = json_text("_e")
-    return items.select(CRN, (strip_text(value) if strip else value).alias(column))
+    return items.select(*keep, CRN, (strip_text(value) if strip else value).alias(column))
 
 
-def flatten_languages(docs: DataFrame) -> DataFrame:
+def flatten_languages(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One languages row per element, Unicode white space stripped; blanks kept."""
-    return _explode_texts(docs, "Medium_of_Instruction_text", "language_of_instruction", strip=True)
+    return _explode_texts(docs, keep, "Medium_of_Instruction_text", "language_of_instruction", strip=True)
 
 
-def flatten_featured_tags(docs: DataFrame) -> DataFrame:
+def flatten_featured_tags(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One featured_initiatives row per element, exactly as sent."""
-    return _explode_texts(docs, "Tags_text_FeaturedInitiatives", "featured_initiatives_tag", strip=False)
+    return _explode_texts(docs, keep, "Tags_text_FeaturedInitiatives", "featured_initiatives_tag", strip=False)
 
 
-def flatten_scheme_tags(docs: DataFrame) -> DataFrame:
+def flatten_scheme_tags(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One scheme_initiatives row per element, exactly as sent."""
-    return _explode_texts(docs, "Tags_text_SFInitiatives", "scheme_initiatives_tag", strip=False)
+    return _explode_texts(docs, keep, "Tags_text_SFInitiatives", "scheme_initiatives_tag", strip=False)
 
 
 LISTING_FLATTENERS = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from coursecat.operators.pinning import pin
 from coursecat.functions.identity import age_label, birth_year
@@ -129,7 +129,7 @@ def trainer_partners(bridge: DataFrame) -> DataFrame:
     return trainer_bridge_summary(bridge).select(UUID, "training_partners", "count_training_partners")
 
 
-def with_birth_year_age(df: DataFrame, as_of: dt.date | str,
+def with_birth_year_age(df: DataFrame, as_of: dt.date | str | Column,
                         id_number: str = "trainer_id_number") -> DataFrame:
     yob = birth_year(id_number)
     return (df.withColumn("year_of_birth", yob)
@@ -152,8 +152,11 @@ MODEL_TRAINERS_COLUMNS = (
 
 
 def model_trainers(trainers: DataFrame, training_areas: DataFrame, courses: DataFrame,
-                   as_of: dt.date | str) -> DataFrame:
-    """One profile per identified trainer with providers, areas, courses, runs, birth year and age."""
+                   as_of: dt.date | str | Column) -> DataFrame:
+    """One profile per identified trainer with providers, areas, courses, runs, birth year and age.
+
+    ``as_of`` may be a column expression over the trainer's uuid.
+    """
     profile = with_birth_year_age(trainer_profile(trainers), as_of)
     bridge = trainer_course_bridge(trainers, training_areas, courses)
     by_bridge = trainer_bridge_summary(bridge)

@@ -35,11 +35,9 @@ def build_session(master: str | None = None, app_name: str = "coursecat",
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key == "spark.sql.adaptive.enabled":
-            continue
-        spark.conf.set(key, value)
+    """Set what right results need in an existing session; how it is tuned stays as it is."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(key, DEFAULT_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coursecat.operators.latest import newest_per_key
 from coursecat.plans.detail import flatten_course_details, valid_detail_rows
 from coursecat.plans.jobs import is_compacted
-from coursecat.plans.listing import flatten_listing_courses, listing_document_rows
+from coursecat.plans.listing import flatten_listing_courses, stamped_documents
 from coursecat.schemas import COURSE_DETAILS, COURSES, CRN, RESPONSES, STAMP
 from coursecat.sources.catalogue import Catalogue
 from coursecat.sources.landing import DETAIL, LISTING
@@ -58,9 +58,8 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Strea
 def detail_rows_of_batch(batch: DataFrame) -> DataFrame:
     """course_details rows of the batch's valid payloads, stamped with their fetch time."""
     payloads = valid_detail_rows(batch.where(F.col("endpoint") == DETAIL))
-    rows = flatten_course_details(payloads)
-    stamps = payloads.select("response_id", F.col("fetched_at").alias(STAMP))
-    return rows.join(stamps, on="response_id").select(*COURSE_DETAILS.columns)
+    rows = flatten_course_details(payloads.withColumnRenamed("fetched_at", STAMP), keep=(STAMP,))
+    return rows.select(*COURSE_DETAILS.columns)
 
 
 def merge_detail_batch(cat: Catalogue, batch: DataFrame) -> None:
@@ -104,10 +103,7 @@ def _state(cat: Catalogue, name: str) -> str:
 def derive_crawl_rows(answers: DataFrame) -> DataFrame:
     """courses rows of each crawl's usable pages (run from its smallest landed offset),
     stamped with the crawl's first fetch time, with the crawl id alongside."""
-    docs = listing_document_rows(answers, start_row=None)
-    stamps = answers.groupBy("crawl_id").agg(F.min("fetched_at").alias(STAMP))
-    rows = flatten_listing_courses(docs, keep=("crawl_id",))
-    return rows.join(stamps, on="crawl_id").select(*COURSES.columns, "crawl_id")
+    return flatten_listing_courses(stamped_documents(answers), keep=("crawl_id", STAMP)).select(*COURSES.columns, "crawl_id")
 
 
 def merge_listing_batch(cat: Catalogue, batch: DataFrame) -> None:

@@ -11,7 +11,7 @@ from coursecat.plans import listing as L
 from coursecat.plans.detail import flatten_course_details, valid_detail_rows
 from coursecat.plans.responses import crawl_summary
 from coursecat.plans.worklist import EmptySourceTable
-from coursecat.schemas import COURSE_DETAILS, COURSES, RAW_TABLES
+from coursecat.schemas import COURSE_DETAILS, COURSES, CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES
 from coursecat.sources.catalogue import MODELS, Catalogue
 from coursecat.sources.landing import read_responses
 from coursecat.streaming import monitor, upserts
@@ -224,3 +224,86 @@ def test_crawl_monitor_with_processing_time_trigger(spark, warehouse):
     want = sorted(tuple(normalise(v) for v in r)
                   for r in crawl_summary(read_responses(spark, cat.path("api_responses"))).collect())
     assert got == want
+
+
+def merged(cat, specs, new_rows):
+    """What each table should hold once ``new_rows`` (a function of the table's spec) are merged in."""
+    out = {}
+    for spec in specs:
+        new = new_rows(spec).select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        rows = newest_per_key(cat.scan(spec.name).unionByName(new), list(spec.key)).collect()
+        out[spec.name] = sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)
+    return out
+
+
+def test_resumed_ingests_take_only_what_is_left(spark, warehouse):
+    cat = Catalogue(spark, warehouse)
+    responses = read_responses(spark, cat.path("api_responses"))
+    crawl = first_crawl(responses)
+    docs = L.listing_document_rows(responses.where(F.col("crawl_id") == crawl.crawl_id), L.PAGE_SIZE)
+    assert 0 < docs.count() < L.listing_document_rows(responses.where(F.col("crawl_id") == crawl.crawl_id)).count()
+    want = merged(cat, LISTING_TABLES, lambda s: jobs.stamp_snapshot(L.LISTING_FLATTENERS[s.name](docs), crawl.t))
+    jobs.ingest_listings(spark, warehouse, responses, crawl.crawl_id, crawl.t, start_row=L.PAGE_SIZE + 5)
+    assert {name: snapshot(cat, name) for name in want} == want
+
+    keys = sorted(r[0] for r in cat.scan("courses").select(CRN).distinct().collect() if r[0])
+    start = keys[len(keys) // 2]
+    left = valid_detail_rows(responses).where(F.col(CRN).isin(keys[len(keys) // 2:]))
+    want = merged(cat, DETAIL_TABLES, lambda s: jobs.stamp_snapshot(jobs.DETAIL_FLATTENERS[s.name](left), crawl.t))
+    jobs.ingest_details(spark, warehouse, responses, crawl.t, start_from=start)
+    assert {name: snapshot(cat, name) for name in want} == want
+
+
+def test_backfill_merges_everything_once(spark, warehouse):
+    cat = Catalogue(spark, warehouse)
+    responses = read_responses(spark, cat.path("api_responses"))
+    stored = {name: cat.count(name) for name in RAW_TABLES}
+    docs = L.stamped_documents(responses)
+    want = merged(cat, LISTING_TABLES, lambda s: L.LISTING_FLATTENERS[s.name](docs, keep=("_accessed_at",)))
+    first = {r.table_name: r for r in jobs.backfill_landed_responses(spark, warehouse, responses).collect()}
+    assert set(first) == set(RAW_TABLES) and all(first[n].stored_rows == stored[n] for n in stored)
+    tables = {name: snapshot(cat, name) for name in RAW_TABLES}
+    assert {name: tables[name] for name in want} == want
+    assert all(len(tables[name]) == first[name].rows_after for name in RAW_TABLES)
+    listed = [r[0] for r in cat.scan("courses").select(CRN).collect() if r[0] is not None]
+    payloads = valid_detail_rows(responses).where(F.col(CRN).isin(listed))
+    assert first["course_details"].new_rows == payloads.count() > 0
+    second = {r.table_name: r for r in jobs.backfill_landed_responses(spark, warehouse, responses).collect()}
+    assert {n: r.new_rows for n, r in second.items()} == {n: r.new_rows for n, r in first.items()}
+    assert {name: snapshot(cat, name) for name in RAW_TABLES} == tables
+
+
+def test_refresh_equals_its_steps(spark, warehouse, scratch):
+    responses = read_responses(spark, Catalogue(spark, warehouse).path("api_responses"))
+    crawl = first_crawl(responses)
+    other = Catalogue(spark, os.path.join(scratch, "stepwise"))
+    for name in [*RAW_TABLES, "addresses"]:
+        Catalogue(spark, warehouse).scan(name).write.parquet(other.path(name))
+    report = {r.table_name: r.row_count for r in
+              jobs.refresh_catalogue(spark, warehouse, responses, crawl.crawl_id, crawl.t, "2025-06-01").collect()}
+    jobs.ingest_listings(spark, other.root, responses, crawl.crawl_id, crawl.t)
+    jobs.ingest_details(spark, other.root, responses, crawl.t)
+    built = {r.model_name: r.row_count for r in jobs.build_models(spark, other.root, "2025-06-01").collect()}
+    want = {**{name: other.count(name) for name in RAW_TABLES}, **{f"models.{name}": n for name, n in built.items()}}
+    assert report == want
+
+
+def test_written_quarantine_equals_the_query(spark, warehouse):
+    cat = Catalogue(spark, warehouse)
+    responses = read_responses(spark, cat.path("api_responses"))
+    got = jobs.quarantine_responses(spark, warehouse, responses)
+    want = jobs.quarantine_bad_responses(responses)
+    assert got.columns == want.columns and got.count() > 0
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_stored_answers_are_kept_without_their_bodies(spark, warehouse, monkeypatch):
+    kept = []
+    for module in (jobs, L):
+        monkeypatch.setattr(module, "pin", lambda df, pin=module.pin: kept.append(df.columns) or pin(df))
+    cat = Catalogue(spark, warehouse)
+    responses = read_responses(spark, cat.path("api_responses"))
+    L.listing_documents(responses)
+    jobs.listed_payloads(responses, cat.scan("courses").select(CRN).distinct())
+    assert len(kept) == 2 and kept[1] == ["response_id", "fetched_at", "d"]
+    assert not {"body", "_v", "_data"} & {c for columns in kept for c in columns}
