@@ -123,7 +123,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     Of each, training sees a run of at most ``lines`` lines, from a place that the
     hash picks. Ids with contradicting labels and NULLs are left out. Only these
-    features travel to the driver. Raises ValueError without documents of both labels.
+    features travel to the driver. Where documents of both labels are missing, there
+    is nothing to tell apart, and the model scores every text 0.5.
     """
     order = F.xxhash64("_id")
     chosen = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).dropna()
@@ -144,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             .orderBy("_id", "_x").limit(2 * sample).toArrow())
     good = np.array(rows["_label"].to_pylist(), dtype=bool)
     if not good.any() or good.all():
-        raise ValueError("training needs labelled documents of both kinds")
+        return LineField(np.zeros(3 * FEATURES), np.zeros((2, 2)))
     return train([np.array(x).reshape(-1, 3 * FEATURES) for x in rows["_x"].to_numpy()], good)
 
 

@@ -6,7 +6,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from coursecat.llm import (bpe, chat_format, decontaminate, embedding_dedup, html_text, line_dedup, pii, quality, simhash,
@@ -124,8 +123,9 @@ def test_quality_model_tells_prose_from_junk(spark):
     scores = {r[0]: r[1] for r in docs.select("doc_id", quality.quality_score(F.col("text"), model)).collect()}
     assert np.mean([(scores[k] > 0.5) == bool(k % 2) for k in range(120, 200)]) > 0.95
     assert 0 <= model.quality(None) == model.quality("") <= 1
-    with pytest.raises(ValueError):
-        quality.fit(docs, labels.where("quality = 1"))
+    for known in (labels.where("quality = 1"), labels.limit(0)):
+        untaught = quality.fit(docs, known)
+        assert untaught.quality(prose()) == untaught.quality(junk()) == untaught.quality(None) == 0.5
 
 
 def test_main_text_drops_what_surrounds_it():
@@ -216,3 +216,5 @@ def test_empty_tables_give_empty_results(spark):
                 bpe.encode_documents(docs, file), pii.find_personal_data(docs), embedding_dedup.near_duplicate_vectors(vectors),
                 url_filter.judge_urls(pages), chat_format.format_conversations(chats)):
         assert out.count() == 0
+    model = quality.fit(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert docs.select(quality.quality_score(F.col("text"), model)).count() == 0
