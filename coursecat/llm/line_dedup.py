@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from coursecat.operators.pinning import pin
+
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -42,9 +44,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .withColumn(_LINE, ascii_lower(F.col(_LINE)))
              .select(_ID, _BODY, _POS, F.xxhash64(_LINE).alias(_KEY1),
                      F.xxhash64(F.lit(1), _LINE).alias(_KEY2)))
-    shared = (lines.select(_KEY1, _KEY2, _ID).distinct()
-              .groupBy(_KEY1, _KEY2).agg(F.count(_ID).alias(_DOCS), F.max(_ID).alias(_KEEP))
-              .where(F.col(_DOCS) >= min_docs).drop(_DOCS))
+    # As a plain table, this side lets Spark split the rows of a line that very many documents hold.
+    shared = pin(lines.select(_KEY1, _KEY2, _ID).distinct()
+                 .groupBy(_KEY1, _KEY2).agg(F.count(_ID).alias(_DOCS), F.max(_ID).alias(_KEEP))
+                 .where(F.col(_DOCS) >= min_docs).drop(_DOCS))
     lost = (lines.join(shared, [_KEY1, _KEY2]).where(~F.col(_ID).eqNullSafe(F.col(_KEEP)))
             .groupBy(F.col(_ID).alias(_ID + "2"), F.col(_BODY).alias(_BODY + "2"))
             .agg(F.collect_set(_POS).alias(_DROP)))
