@@ -30,15 +30,55 @@ def hash_keys(vectors: Column, passes: int) -> Column:
         lengths = batch.map(len).to_numpy()
         for length in np.unique(lengths):
             at = np.flatnonzero(lengths == length)
-            planes = np.random.default_rng([17, int(length)]).normal(size=(passes * BITS, length))
-            signs = (unit_rows(batch.iloc[at]) @ planes.T > 0).reshape(len(at), passes, BITS)
-            for k, key in zip(at, signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))):
+            draw, unit = np.random.default_rng([17, int(length)]), unit_rows(batch.iloc[at])
+            signs = (unit @ draw.normal(size=(BITS, length)).T > 0 for _ in range(passes))
+            places = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
+            for k, key in zip(at, np.stack([s @ places for s in signs], axis=1)):
                 out[k] = key
         return pd.Series(out, dtype=object)
 
     return keys(vectors)
 
 
+def passes_for(vectors, count: int, min_cosine: float, window: int, recall: float) -> int:
+    """Passes after which a pair at ``min_cosine`` has met with probability ``recall``, among ``count`` vectors.
+
+    ``vectors`` is a sample of them. Two vectors agree on a hash bit with a chance
+    that their angle gives. So the sample tells how many leading bits it takes
+    until no more than ``window`` vectors share them with a given one, and the
+    pair meets in a pass if it agrees on those. Vectors that share a direction
+    need more bits. Similar vectors do not count, since they link anyway.
+    """
+    unit = unit_rows(vectors)
+    cosine = np.clip(unit @ unit.T, -1, 1)
+    agree = np.where(cosine < min_cosine, 1 - np.arccos(cosine) / np.pi, 0)
+    low, high = np.zeros(len(unit)), np.full(len(unit), float(BITS))
+    for _ in range(20):
+        bits = (low + high) / 2
+        crowded = count * (agree ** bits[:, None]).mean(1) > window
+        low, high = np.where(crowded, bits, low), np.where(crowded, high, bits)
+    left = np.maximum(1, count * (agree ** high[:, None]).mean(1) / window)
+    missed = 1 - (1 - np.arccos(min_cosine) / np.pi) ** high / left
+    passes = 1
+    while (missed ** passes).mean() > 1 - recall:
+        passes += 1
+    return passes
+
+
+def needed_passes(rows: DataFrame, min_cosine: float, window: int, recall: float, sample: int = 500) -> int:
+    """The most passes that any label needs, from about ``sample`` of its distinct vectors; ``rows`` has key and vector."""
+    group = ["label", "size"]
+    keyed = rows.where("key is not null").select("key.*", "vector")
+    large = keyed.groupBy(group).agg(F.approx_count_distinct("h1", 0.02).alias("n")).where(F.col("n") > window)
+    some = (keyed.join(large, group).where(F.pmod("h2", F.ceil(F.col("n") / sample)) == 0)
+            .groupBy(*group, "n", "h1", "h2").agg(F.first("vector").alias("vector")))
+
+    def passes(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"passes": [passes_for(part["vector"], int(part["n"].iloc[0]), min_cosine, window, recall)]})
+
+    return some.groupBy(group).applyInPandas(passes, "passes int").agg(F.max("passes")).first()[0] or 1
+
+
 def window_links(window: int, min_cosine: float):
     """A function for mapInPandas that links sorted rows with those up to ``window`` rows before them, and more."""
     def spanning(rows: pd.DataFrame) -> pd.DataFrame:
@@ -106,7 +146,7 @@ def count_links(classes: DataFrame, min_cosine: float, tile: int = 1024) -> Data
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label", min_cosine: float = 0.93, passes: int = 8,
-                           window: int = 128) -> DataFrame:
+                           window: int = 128, recall: float = 0.99) -> DataFrame:
     """Link vectors of one label and length whose cosine is at least ``min_cosine``, and group them.
 
     Returns one row per row of ``vectors``: the id, ``n_links`` (other rows linked
@@ -118,9 +158,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Equal vectors are collapsed first. In every pass the rest is sorted by a
     concatenation of random hashes, so similar vectors tend to be neighbours, and
     each is compared with at least ``window`` neighbours in its partition of the
-    sort. Pairs below the threshold are never linked; passes are independent, and
-    their union leaves few links out. Inside the groups that result, all links are
-    counted exactly, however dense a group is.
+    sort. Pairs below the threshold are never linked. Passes are independent, and
+    there are as many, but at least ``passes``, as the most crowded label needs for
+    a pair at the threshold to meet with probability ``recall``: their number grows
+    with a small power of the label's size. Inside the groups that result, all
+    links are counted exactly, however dense a group is.
     """
     vector = F.col("vector")
     usable = (F.col("label").isNotNull() & vector.isNotNull() & F.exists(vector, lambda x: x != 0)
@@ -130,6 +172,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                  F.struct("label", F.size(vector).alias("size"), F.xxhash64(vector).alias("h1"),
                           F.xxhash64(F.lit(1), vector).alias("h2")))
     rows = pin(named.withColumn("key", key))
+    passes = max(passes, needed_passes(rows, min_cosine, window, recall))
     classes = pin(rows.where("key is not null").groupBy("key")
                   .agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("weight"), F.min("id").alias("first"))
                   .select("key", "vector", "weight", "first", F.monotonically_increasing_id().alias("class"),
@@ -141,7 +184,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                 .repartitionByRange(*order).sortWithinPartitions(*order)
                 .mapInPandas(window_links(window, min_cosine), "a bigint, b bigint"))
 
-    links = reduce(DataFrame.unionByName, map(one_pass, range(passes)))
+    # A few passes at a time, so that their sorted copies of the vectors are not all on disk at once.
+    links = reduce(DataFrame.unionByName, [pin(reduce(DataFrame.unionByName, map(one_pass, range(k, min(k + 8, passes)))))
+                                           for k in range(0, passes, 8)])
     groups = connected_components(links).withColumnRenamed("node", "class")
     grouped = pin(classes.drop("hashes").join(groups, "class", "left")
                   .withColumn("component", F.coalesce("component", "class")))

@@ -171,6 +171,18 @@ def test_vectors_link_like_all_pairs(spark):
     assert got[1003]["component_id"] == got[0]["component_id"] == 0
 
 
+def test_links_are_found_in_a_large_label(spark):
+    draw = np.random.default_rng(6)
+    unit = embedding_dedup.unit_rows(draw.normal(size=(20_000, 32)))
+    aside = draw.normal(size=(2000, 32))
+    aside -= (aside * unit[:2000]).sum(1, keepdims=True) * unit[:2000]
+    twins = 0.935 * unit[:2000] + (1 - 0.935 ** 2) ** 0.5 * embedding_dedup.unit_rows(aside)
+    rows = [(k, v, 0) for k, v in enumerate(np.concatenate([unit, twins]).tolist())]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicate_vectors(table, window=16).where("vec_id >= 20000 and n_links > 0").count()
+    assert found >= 0.98 * 2000
+
+
 def test_urls_follow_rules_and_links(spark):
     link = "<a href='http://{}/x'>y</a>".format
     pages = [(1, "http://a.EXAMPLE.org/es/1", ""), (2, "https://x.org/", link("good.net")), (3, "http://good.net/", ""),
