@@ -113,7 +113,8 @@ def count_links(classes: DataFrame, min_cosine: float, tile: int = 1024) -> Data
 
     ``classes`` has class, component, weight and vector. Components are compared
     whole but never gathered: a large one is dealt into tiles of about ``tile``
-    rows, and each task gets two of them; small ones share a task.
+    rows, and each task gets two of them; small ones with vectors of one length
+    share a task.
     """
     sizes = classes.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -123,7 +124,7 @@ def count_links(classes: DataFrame, min_cosine: float, tile: int = 1024) -> Data
     dealt = (classes.join(sizes, "component")
              .withColumn("group", group).withColumn("own", F.pmod(F.xxhash64("class"), tiles).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-             .select("class", "component", "weight", "vector", "group", "own",
+             .select("class", "component", "weight", "vector", "group", "own", F.size("vector").alias("size"),
                      F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -140,7 +141,7 @@ def count_links(classes: DataFrame, min_cosine: float, tile: int = 1024) -> Data
             near[at] = same @ weight
         return pd.DataFrame({"class": rows["class"], "near": near})
 
-    return (dealt.groupBy("group", "low", "high").applyInPandas(compare, "class bigint, near bigint")
+    return (dealt.groupBy("group", "size", "low", "high").applyInPandas(compare, "class bigint, near bigint")
             .groupBy("class").agg(F.sum("near").alias("near")))
 
 

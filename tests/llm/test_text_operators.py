@@ -194,6 +194,13 @@ def test_urls_follow_rules_and_links(spark):
                    3: ("good.net", "/", None, "allow"), 4: ("bad.net", "/p", None, "block"),
                    5: ("b.com", "/de/1", "com/de/", "block"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
                    8: ("notorg", "/", None, "allow")}
+def test_pairs_of_different_lengths_link_side_by_side(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0])]
+    table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id bigint, embedding array<double>, label int")
+    got = embedding_dedup.near_duplicate_vectors(table).select("vec_id", "n_links", "component_id").collect()
+    assert {tuple(r) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3)}
+
+
 
 
 def test_base_spans_equal_the_patterns():
