@@ -18,7 +18,10 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
-SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[^\W_]{0,40}[0-9])[A-Za-z0-9_/+-]{16,}+")
+# Phone numbers without a country code: with an area code in brackets, or with dots between three groups or more.
+LOCAL_PHONE = re.compile(r"(?<![0-9])(?:(?:[0-9]{1,3}[ .-]?)?\([0-9]{1,5}\)[ .-]?[0-9]++(?:[ .-]?[0-9]++)*+"
+                         r"|[0-9]{1,5}(?:\.[0-9]{2,}+){2,}+)")
+SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}+")
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
 
 # Words before personal numbers and secrets, and words before harmless ones.
@@ -27,7 +30,7 @@ TELLTALE = re.compile(r"(?i)\b(?:token|secret|key|password|passwd|pwd|bearer|aut
 HARMLESS = re.compile(r"(?i)\b(?:version|v|isbn|issn|doi|page|figure|table|chapter|section|year|copyright|commit|sha|"
                       r"order|item|build|license|licensed)\b\W*$")
 LABELERS = 6
-TRAITS = 8
+TRAITS = 9
 
 
 def luhn(digits: str) -> bool:
@@ -77,14 +80,33 @@ def votes_and_traits(text: str, kind: str, start: int, end: int) -> tuple[int, i
     hexadecimal = not set(span.lower()) - set("0123456789abcdef")
     assigned = bool(re.search(r"[=:]\s*[\"']?$", before))
     crowded = len(re.findall(r"[0-9]{2,}", text[max(0, start - 40):start] + " " + text[end:end + 40])) >= 4
-    personal_shape = 13 <= digits <= 19 if kind == "number" else hexadecimal and len(span) in (32, 40, 64)
-    harmless_shape = len(set(span)) <= 4 or "//" in span or span.count("-") + span.count("_") >= 4
+    if kind == "number":
+        personal_shape = 13 <= digits <= 19 or "(" in span or "." in span
+    else:
+        personal_shape = hexadecimal and len(span) in (32, 40, 64)
+    harmless_shape = len(set(span)) <= 4 or "//" in span or sum(map(span.count, "-_/")) >= 4
     votes = (2 if personal_shape else 0, 1 if harmless_shape else 0, 2 if TELLTALE.search(before) else 0,
              1 if HARMLESS.search(before) else 0, 2 if assigned else 0, 1 if crowded else 2 if alone else 0)
-    traits = (kind == "secret", len(span) >= 32, digits >= 13, digits * 2 >= len(span), hexadecimal, assigned, alone, crowded)
+    traits = (kind == "secret", len(span) >= 32, digits >= 13, digits * 2 >= len(span), hexadecimal, assigned, alone, crowded,
+              harmless_shape)
     return sum(v * 3 ** k for k, v in enumerate(votes)), sum(int(t) << k for k, t in enumerate(traits))
 
 
+def long_numbers(text: str) -> list[tuple[str, int, int]]:
+    """Long runs of digits and phone numbers by place, without those that lie within another."""
+    spans = [m.span() for m in DIGITS.finditer(text) if m.end() - m.start() >= 9]
+    for match in LOCAL_PHONE.finditer(text):
+        # Eight digits with dots are dates.
+        if (7 if "(" in match.group() else 9) <= sum(c in string.digits for c in match.group()) <= 15:
+            spans.append(match.span())
+    out, reach = [], 0
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if end > reach:
+            out.append(("number", start, end))
+            reach = end
+    return out
+
+
 def all_spans(text: str | None) -> list[dict]:
     """Base spans, then candidates for further ones, which overlap none of the former."""
     if not text or not TELLING.search(text):
@@ -92,8 +114,9 @@ def all_spans(text: str | None) -> list[dict]:
     base = base_spans(text)
     out = [{"kind": k, "start": a, "end": b, "votes": -1, "traits": -1} for k, a, b in base]
     taken = sorted((a, b) for _, a, b in base)
-    numbers = [("number", *m.span()) for m in DIGITS.finditer(text) if m.end() - m.start() >= 9]
-    secrets = [("secret", *m.span()) for m in SECRET.finditer(text) if re.search("[A-Za-z]", m.group())]
+    numbers = long_numbers(text)
+    secrets = [("secret", *m.span()) for m in SECRET.finditer(text)
+               if re.search("[0-9]", m.group()) and re.search("[A-Za-z]", m.group())]
     starts = np.array([a for a, _ in taken], dtype=np.int64)
     ends = np.maximum.accumulate(np.array([b for _, b in taken], dtype=np.int64)) if taken else starts
     inside = 0

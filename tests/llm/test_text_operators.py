@@ -235,5 +235,22 @@ def test_empty_tables_give_empty_results(spark):
                 bpe.encode_documents(docs, file), pii.find_personal_data(docs), embedding_dedup.near_duplicate_vectors(vectors),
                 url_filter.judge_urls(pages), chat_format.format_conversations(chats)):
         assert out.count() == 0
+def test_common_keys_and_phone_numbers_are_found(spark):
+    # All keys and numbers here are made up for the test.
+    pick = random.Random(8)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
+    draw = lambda size: "".join(pick.choices(letters, k=size - 1)) + "7"
+    personal = {}
+    for k in range(0, 200, 5):
+        number = f"{pick.randrange(1000, 9999)}"
+        personal |= {k: f"ghp_{draw(36)}", k + 1: f"sk_live_{draw(24)}", k + 2: f"{draw(13)}/{draw(7)}/{draw(18)}",
+                     k + 3: f"(555) 010-{number}", k + 4: f"555.010.{number}"}
+    texts = [(k, f"the {'phone' if k % 5 > 2 else 'token'}: {v} here") for k, v in personal.items()]
+    texts += [(k, f"see version /usr/lib/part{k}/some/long/path, of 12.03.2024 and 3.14159265358") for k in range(200, 300)]
+    got = {r[0]: r["spans"] for r in pii.find_personal_data(frame(spark, texts)).collect()}
+    for k, text in texts:
+        assert [text[s["start"]:s["end"]] for s in got[k]] == ([personal[k]] if k in personal else []), text
+
+
     model = quality.fit(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert docs.select(quality.quality_score(F.col("text"), model)).count() == 0
