@@ -15,6 +15,7 @@ from pyspark.sql import Column, functions as F
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
                     r"""((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+')*+|[^>]*)(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+HREF = re.compile(r"(?<![^\s\"'/])href\s*=", re.I)
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -75,10 +76,13 @@ def page_lines(html: str) -> list[Line]:
         if upto > position:
             part = unescape(html[position:upto])
             line.parts.append(part)
-            line.linked += len(part) if links else 0
+            line.linked += len(" ".join(part.split())) if links else 0
             line.aside = line.aside or bool(skipped)
 
     def cut(heading: bool = False) -> Line:
+        nonlocal links
+        if line.linked:
+            links = 0  # a link ends with the block that holds its text, also where it is never closed
         if any(map(str.strip, line.parts)):
             lines.append(line)
         return Line(heading=heading, article=articles > 0, aside=bool(skipped))
@@ -115,7 +119,7 @@ def page_lines(html: str) -> list[Line]:
         elif name in BLOCKS:
             line = cut(not closing and name in HEADINGS)
         elif name == "a":
-            links = 0 if closing else 1
+            links = int(not closing and bool(HREF.search(attributes)))
         elif name in SPACES:
             line.parts.append(" ")
     text(len(html))
@@ -126,30 +130,31 @@ def page_lines(html: str) -> list[Line]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, each with single spaces, joined by empty lines.
 
-    Every line weighs as much as its text outside links; lines in menus, adverts
-    and the like weigh nothing. The text surges where a window of lines starts to
-    hold enough of it and dives where the window runs empty; what lies between is
-    kept. Where a page marks its article, the surge and dive are its edges, so
-    short lines at both ends stay.
+    Lines in menus, adverts and the like are left out first. Every other line
+    weighs as much as its text outside links, or nothing if most of it is links.
+    The text surges where a window of lines starts to hold enough of it and dives
+    where the window runs empty; all that lies between is kept, links too. Where a
+    page marks its article, the surge and dive are its edges, so all its lines stay.
     """
-    lines = page_lines(html or "")
+    lines = [line for line in page_lines(html or "") if not line.aside]
+    marked = any(line.article for line in lines)
+    lines = [line for line in lines if line.article or not marked]
     if not lines:
         return ""
     texts = [" ".join("".join(line.parts).split()) for line in lines]
-    marked = any(line.article and not line.aside for line in lines)
+    if marked:
+        return "\n\n".join(filter(None, texts))
     weights = np.zeros(len(lines))
     for k, line in enumerate(lines):
-        if line.aside or marked and not line.article:
-            continue
         own = len(texts[k]) - min(len(texts[k]), line.linked)
-        if marked or line.heading and own:
+        if line.heading and own:
             own = max(own, SURGE)
         weights[k] = own if own * 2 >= len(texts[k]) else 0
     sums = np.convolve(weights, np.ones(WINDOW))
     kept, inside = [], False
     for k, weight in enumerate(weights):
         ahead = sums[k + WINDOW - 1]  # this line and the next ones
-        inside = weight > 0 and (inside or ahead >= SURGE)
+        inside = ahead > 0 if inside else weight > 0 and ahead >= SURGE
         if inside and texts[k]:
             kept.append(texts[k])
     return "\n\n".join(kept)

@@ -140,6 +140,17 @@ def test_main_text_drops_what_surrounds_it():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p title='x") == ""
 
 
+def test_main_text_keeps_links_within_the_article():
+    long = "Plain words in a block without any marks. " * 4
+    cited = "<a href=x>" + "A long title of a cited work. " * 8 + "</a>"
+    plain = cited[10:-5].strip()
+    assert html_text.main_text(f"<article><p>One.<p>{cited}<p>Two.</article>") == f"One.\n\n{plain}\n\nTwo."
+    bare = f"<div>{long}</div><div>{cited}</div><div>Short end.</div>" + "<div><a href=y>Menu</a></div>" * 3
+    assert html_text.main_text(bare) == f"{long.strip()}\n\n{plain}\n\nShort end."
+    for anchor in ("<a name=top>", "<a href=x>Top"):
+        assert long.strip() in html_text.main_text(f"<div>{anchor}</div><div>{long}</div>")
+
+
 def test_conversations_read_back(spark):
     marks = ["<|im_end|>", "<\\|", "<\\\\n", "<", "|>", "\n", "plain", None, "<|im_next|>"]  # made up for the test
     rows = [(c, t, role, marks[(c + t) % len(marks)]) for c in range(9) for t, role in
@@ -183,6 +194,13 @@ def test_links_are_found_in_a_large_label(spark):
     assert found >= 0.98 * 2000
 
 
+def test_pairs_of_different_lengths_link_side_by_side(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0])]
+    table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id bigint, embedding array<double>, label int")
+    got = embedding_dedup.near_duplicate_vectors(table).select("vec_id", "n_links", "component_id").collect()
+    assert {tuple(r) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3)}
+
+
 def test_urls_follow_rules_and_links(spark):
     link = "<a href='http://{}/x'>y</a>".format
     pages = [(1, "http://a.EXAMPLE.org/es/1", ""), (2, "https://x.org/", link("good.net")), (3, "http://good.net/", ""),
@@ -194,13 +212,6 @@ def test_urls_follow_rules_and_links(spark):
                    3: ("good.net", "/", None, "allow"), 4: ("bad.net", "/p", None, "block"),
                    5: ("b.com", "/de/1", "com/de/", "block"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
                    8: ("notorg", "/", None, "allow")}
-def test_pairs_of_different_lengths_link_side_by_side(spark):
-    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0])]
-    table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id bigint, embedding array<double>, label int")
-    got = embedding_dedup.near_duplicate_vectors(table).select("vec_id", "n_links", "component_id").collect()
-    assert {tuple(r) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3)}
-
-
 
 
 def test_base_spans_equal_the_patterns():
@@ -224,17 +235,6 @@ def test_personal_data_of_odd_rows(spark):
     assert got[3] == "secret:13:53" and got[90] == got[91] == got[92] == ""
 
 
-def test_empty_tables_give_empty_results(spark):
-    docs = frame(spark, [])
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    items = spark.createDataFrame([], "item_id bigint, text string")
-    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
-    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
-    chats = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
-    for out in (line_dedup.drop_repeated_lines(docs), simhash.near_duplicates(docs), decontaminate.find_leaks(docs, items),
-                bpe.encode_documents(docs, file), pii.find_personal_data(docs), embedding_dedup.near_duplicate_vectors(vectors),
-                url_filter.judge_urls(pages), chat_format.format_conversations(chats)):
-        assert out.count() == 0
 def test_common_keys_and_phone_numbers_are_found(spark):
     # All keys and numbers here are made up for the test.
     pick = random.Random(8)
@@ -252,5 +252,16 @@ def test_common_keys_and_phone_numbers_are_found(spark):
         assert [text[s["start"]:s["end"]] for s in got[k]] == ([personal[k]] if k in personal else []), text
 
 
+def test_empty_tables_give_empty_results(spark):
+    docs = frame(spark, [])
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    items = spark.createDataFrame([], "item_id bigint, text string")
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    chats = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    for out in (line_dedup.drop_repeated_lines(docs), simhash.near_duplicates(docs), decontaminate.find_leaks(docs, items),
+                bpe.encode_documents(docs, file), pii.find_personal_data(docs), embedding_dedup.near_duplicate_vectors(vectors),
+                url_filter.judge_urls(pages), chat_format.format_conversations(chats)):
+        assert out.count() == 0
     model = quality.fit(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert docs.select(quality.quality_score(F.col("text"), model)).count() == 0
