@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from coursecat.llm import (bpe, chat_format, decontaminate, embedding_dedup, html_text, line_dedup, pii, quality, simhash,
-                           url_filter)
+from coursecat.llm import (bpe, chat_format, decontaminate, embedding_dedup, html_text, language, line_dedup, manifest, pii,
+                           quality, simhash, url_filter)
 
 GOOD_ENOUGH = 0.3
 
@@ -105,3 +105,31 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                     digest(pii.listed(F.filter(spans, lambda s: s["base"]))).alias("base_sha256"),
                     pii.listed(spans).alias("spans")))
+
+
+def manifest_audit(docs: DataFrame, received_col: str) -> DataFrame:
+    """Build a manifest of documents and check copies of its rows against it.
+
+    ``received_col`` holds the digest of a row's copy, or NULL where the copy is the row itself.
+    """
+    digest = manifest.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    folded = manifest.folded_root(F.coalesce(received_col, "leaf"), F.col("proof"))
+    return (manifest.build_manifest(docs, digest, carried=[received_col])
+            .select("doc_id", "leaf", "subroot", "root",
+                    F.sha2(F.array_join(manifest.siblings(F.col("proof")), ""), 256).alias("proof_sha256"),
+                    folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def known_languages() -> F.Column:
+    """A quarter of the documents never serves training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 != 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model trained on three quarters of those with a known one."""
+    docs = table(spark, folder, "documents")
+    model = language.fit(docs.where(known_languages()))
+    return (docs.select("doc_id", F.coalesce(~known_languages(), F.lit(False)).alias("held_out"),
+                        language.predict_language(F.col("text"), model).alias("_found"))
+            .select("doc_id", "held_out", F.col("_found.language").alias("lang_pred"), F.col("_found.score").alias("score")))
