@@ -148,12 +148,17 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", languag
     any others, the model knows no language and answers `und`.
     """
     known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(language_col).alias("_lang")).dropna()
-    languages = [row[0] for row in known.select("_lang").distinct().orderBy("_lang").collect()]
+    known = known.withColumn("_hash", F.xxhash64("_text"))
+    texts = dict(known.groupBy("_lang").agg(F.approx_count_distinct("_hash")).orderBy("_lang").collect())
+    languages = list(texts)
     rarity = bucket_rarity(known.select("_text"))
     share = max(20, sample // max(1, len(languages)))
-    known = known.withColumn("_hash", F.xxhash64("_text"))
+    # Hashes are even, so a bound leaves about twice the texts wanted, and no window sees a whole language.
+    bounds = known.sparkSession.createDataFrame(
+        [(name, min(1.0, 2 * share / max(1, count))) for name, count in texts.items()], "_lang string, _bound double")
     first = Window.partitionBy("_lang").orderBy("_hash", "_id")
-    chosen = (known.groupBy("_lang", "_hash").agg(F.min("_id").alias("_id"))
+    chosen = (known.join(F.broadcast(bounds), "_lang").where(F.pmod("_hash", F.lit(1 << 30)) <= F.col("_bound") * (1 << 30))
+              .groupBy("_lang", "_hash").agg(F.min("_id").alias("_id"))
               .withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= share))
 
     @F.pandas_udf("struct<places:array<int>,weights:array<float>>")
@@ -164,7 +169,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", languag
     rows = (known.join(F.broadcast(chosen), ["_lang", "_hash", "_id"]).dropDuplicates(["_lang", "_hash"])
             .select("_lang", "_place", "_hash", vectors("_text").alias("_x")).where(F.size("_x.places") > 0)
             .select("_lang", "_place", "_x.places", "_x.weights").orderBy("_lang", "_place").toArrow())
-    labels = np.searchsorted(languages, rows["_lang"].to_pylist()) if len(rows) else np.zeros(0, dtype=int)
+    labels = np.array([languages.index(name) for name in rows["_lang"].to_pylist()], dtype=int)
     examples = list(zip(rows["places"].to_numpy(), rows["weights"].to_numpy()))
     aside = rows["_place"].to_numpy() % 5 == 0
     weights = follow_the_leader([e for e, a in zip(examples, aside) if not a], labels[~aside], len(languages))
