@@ -55,11 +55,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     whole = docs.withColumn(_TEXT, body).withColumn(_BODY, F.xxhash64(_TEXT))
     joined = whole.join(lost, F.col(id_col).eqNullSafe(F.col(_ID + "2"))
                         & (F.col(_BODY) == F.col(_BODY + "2")), "left")
-    split = F.split(_TEXT, "\n")
-    count = F.size(split)
+    count = F.size(F.split(_TEXT, "\n"))
     stay = F.array_except(F.sequence(F.lit(0), count - 1), F.col(_DROP))
-    kept = (F.when(F.col(_DROP).isNull(), F.col(_TEXT))
-            .otherwise(F.array_join(F.transform(stay, lambda i: F.get(split, i)), "\n")))
+    # The outer transform has a single element, the lines: it splits the text once, not once for every line.
+    joined_lines = F.transform(F.array(F.split(_TEXT, "\n")),
+                               lambda lines: F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+    kept = F.when(F.col(_DROP).isNull(), F.col(_TEXT)).otherwise(F.get(joined_lines, 0))
     added = {"n_lines": count.cast("bigint"),
              "n_dropped": F.coalesce(F.size(_DROP), F.lit(0)).cast("bigint")}
     return joined.select(*[kept.alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in added],
