@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round points all neighbours of a node at its smallest neighbour, first
     the larger ones and then the smaller ones, which flattens chains in a
     logarithmic number of rounds. Minima are grouped with partial aggregation
-    and joined back, so a node with very many links never sits in one task.
+    and written out before they are joined back: as plain tables they let adaptive
+    execution split the links of a node that has very many.
     """
     a, b = links.columns
     stars = pin(links.where(F.col(a) != F.col(b))
@@ -26,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = _toward_smallest(both, both.where("v > u"))
-        smaller = larger.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
-        low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = pin(larger.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct())
+        low = pin(smaller.groupBy("u").agg(F.min("v").alias("m")))
         stars = pin(smaller.join(low, "u").select("v", "m").unionByName(low.select(F.col("u").alias("v"), "m"))
                     .where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         now = _signature(stars)
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _toward_smallest(both: DataFrame, moved: DataFrame) -> DataFrame:
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = pin(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return moved.join(low, "u").select("v", "m")
 
 

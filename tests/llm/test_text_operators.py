@@ -4,11 +4,13 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from coursecat.llm import (bpe, chat_format, decontaminate, embedding_dedup, html_text, line_dedup, pii, quality, simhash,
+from coursecat.llm import (bpe, chat_format, components, decontaminate, embedding_dedup, html_text, line_dedup, pii, quality, simhash,
                            url_filter)
 
 DOCS = "doc_id bigint, text string, n_lines string, id string, _extra int"
@@ -76,7 +78,7 @@ def test_reordered_passages_are_found_and_others_are_not(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     halves = "x Seven, eight nine ten eleven twelve y one two three four five six z"
     docs = frame(spark, [(1, f"before {item} after"), (2, halves), (3, "one two three four five six"), (4, None), (5, "")])
-    items = spark.createDataFrame([(7, item), (8, None), (9, "one two"), (7, item)], "item_id bigint, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, "one three"), (7, item)], "item_id bigint, text string")
     found = decontaminate.find_leaks(docs, items)
     assert {(r["doc_id"], r["item_id"], r["tiles"]) for r in found.collect()} == {(1, 7, 1), (2, 7, 2)}
     assert {tuple(r) for r in decontaminate.find_leaks(docs, items, block_chars=20).select("doc_id").collect()} == {(1,), (2,)}
@@ -84,6 +86,69 @@ def test_reordered_passages_are_found_and_others_are_not(spark):
     assert left.columns == docs.columns and sorted(r[0] for r in left.collect()) == [3, 4, 5]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    docs = frame(spark, [(1, "x One two, THREE four! y"), (2, "昨天他们在公园里看见一只白色的猫。然后回家了"), (3, "one two three, then four"),
+                         (4, "在公园里有一只猫")])
+    items = spark.createDataFrame([(1, "one two three four"), (2, "他们在公园里看见一只白色的猫"), (3, "")], "item_id bigint, text string")
+    found = decontaminate.find_leaks(docs, items)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1.0, 1), (2, 2, 1.0, 1)]
+
+
+def naive_tiles(item, text, least):
+    used_item, used_text, tiles = [False] * len(item), [False] * len(text), []
+    while True:
+        size, i, j = 0, 0, 0
+        for a in range(len(item)):
+            for b in range(len(text)):
+                k = 0
+                while a + k < len(item) and b + k < len(text) and item[a + k] == text[b + k] and not used_item[a + k] and not used_text[b + k]:
+                    k += 1
+                if k > size:
+                    size, i, j = k, a, b
+        if size < least:
+            return tiles
+        used_item[i:i + size] = used_text[j:j + size] = [True] * size
+        tiles.append((i, j, size))
+
+
+def test_tiles_equal_naive_search():
+    pick = random.Random(1)
+    for _ in range(300):
+        item, text = (np.array([pick.randint(1, 4) for _ in range(pick.randint(1, 25))], dtype=np.uint64) for _ in range(2))
+        least = pick.randint(1, 5)
+        assert decontaminate.tile(item, text, least) == naive_tiles(item.tolist(), text.tolist(), least)
+
+
+def test_one_word_repeated_thousands_of_times_is_tiled_quickly():
+    index, start = decontaminate.PassageIndex(["ha " * 20_000], 5, 0.8), time.monotonic()
+    assert index.leaks("ha " * 20_000) == [(0, 1.0, 1)]
+    assert time.monotonic() - start < 5
+
+
+@pytest.mark.parametrize("dropped", [1, 50_000])
+def test_line_dedup_of_a_very_long_document(spark, dropped):
+    """A text of 100,000 lines is split once, however many lines it loses."""
+    lines = [f"a line of its own, number {k}" for k in range(100_000)]
+    shared = "\n".join(lines[:dropped])
+    docs = frame(spark, [(1, "\n".join(lines)), (2, shared), (3, shared)])
+    start = time.monotonic()
+    rows = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert time.monotonic() - start < 40
+    assert (rows[1]["text"], rows[2]["text"], rows[3]["text"]) == ("\n".join(lines[dropped:]), "", shared)
+    assert (rows[1]["n_lines"], rows[1]["n_dropped"]) == (100_000, dropped)
+
+
+def test_components_split_the_links_of_a_hub(spark, executed_plans):
+    """Half of all links lead to one node; the rest form chains."""
+    hub = spark.range(1, 40_000).selectExpr("0L a", "id b")
+    chains = spark.range(50_000, 54_000).selectExpr("id a", "id + if(id % 4 = 3, 0, 1) b")
+    with executed_plans(skew_from="20k") as plans:
+        found = components.connected_components(hub.unionByName(chains))
+        assert found.count() == 39_999 + 3_000
+        assert found.where("component = 0").count() == 39_999
+    assert any("skewed" in plan for plan in plans)
+
+
 def test_tokens_equal_the_tokenizer_and_decode(spark):
     from tokenizers import Tokenizer
 
