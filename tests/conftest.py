@@ -1,5 +1,6 @@
 import os
 import tempfile
+from contextlib import contextmanager
 
 import pytest
 
@@ -32,3 +33,37 @@ def sf001(data_dir):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def executed_plans(spark):
+    """Collects the final plans of all queries that run inside ``with``, where joins split hot keys early.
+
+    Shuffled tables count as skewed from a few kilobytes on, and none is broadcast.
+    """
+    @contextmanager
+    def watch(skew_from="1k"):
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": skew_from,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": skew_from,
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            # Several tasks write each shuffled partition; a single one's output can't be split.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.files.openCostInBytes": "1",
+        }
+        before = {key: spark.conf.get(key, None) for key in settings}
+        store = spark._jsparkSession.sharedState().statusStore()
+        seen, plans = store.executionsCount(), []
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield plans
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            runs = store.executionsList(int(seen), 10_000)
+            plans.extend(runs.apply(k).physicalPlanDescription() for k in range(runs.size()))
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+    return watch
