@@ -173,9 +173,9 @@ def address_key_collisions(spark, root) -> DataFrame:
 
 
 # ---- trainers ---------------------------------------------------------------
-def _bridge(spark, root) -> DataFrame:
+def _trainer_areas(spark, root) -> DataFrame:
     cat = catalogue(spark, root)
-    return T.trainer_course_bridge(cat.scan("trainers"), cat.scan("training_areas"), cat.scan("courses"))
+    return T.trainer_area_counts(T.trainer_courses(cat.scan("trainers")), cat.scan("training_areas"))
 
 
 def latest_trainer_attributes(spark, root) -> DataFrame:
@@ -187,23 +187,25 @@ def trainer_profile(spark, root) -> DataFrame:
 
 
 def trainer_course_bridge(spark, root) -> DataFrame:
-    return _bridge(spark, root)
+    cat = catalogue(spark, root)
+    return T.trainer_course_bridge(cat.scan("trainers"), cat.scan("training_areas"), cat.scan("courses"))
 
 
 def trainer_area_counts(spark, root) -> DataFrame:
-    return T.trainer_area_counts(_bridge(spark, root))
+    return _trainer_areas(spark, root)
 
 
 def trainer_primary_area(spark, root) -> DataFrame:
-    return T.trainer_primary_area(T.trainer_area_counts(_bridge(spark, root)))
+    return T.trainer_primary_area(_trainer_areas(spark, root))
 
 
 def trainer_area_breakdown(spark, root) -> DataFrame:
-    return T.trainer_area_breakdown(T.trainer_area_counts(_bridge(spark, root)))
+    return T.trainer_area_breakdown(_trainer_areas(spark, root))
 
 
 def trainer_partners(spark, root) -> DataFrame:
-    return T.trainer_partners(_bridge(spark, root))
+    cat = catalogue(spark, root)
+    return T.trainer_partners(T.trainer_courses(cat.scan("trainers")), cat.scan("courses"))
 
 
 def trainer_birth_year_age(spark, root, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

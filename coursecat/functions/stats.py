@@ -7,13 +7,12 @@ from pyspark.sql import Column, functions as F
 from coursecat.functions import _col
 
 
-def weighted_mean(value, weight) -> Column:
-    """sum(weight * value) over rows having both, divided by sum of all non-NULL weights.
+def weighted_mean(product, weight) -> Column:
+    """Sum of weight times value, divided by the sum of all non-NULL weights.
 
-    Weights of rows without a value still count in the denominator. A zero or
-    NULL denominator gives NULL rather than an error or infinity.
+    ``product`` is weight times value, of single rows or summed up for groups of
+    them. Weights of rows without a value still count in the denominator. A zero
+    or NULL denominator gives NULL rather than an error or infinity.
     """
-    v, w = _col(value), _col(weight)
-    numerator = F.sum(w * v)
-    denominator = F.sum(w)
+    numerator, denominator = F.sum(_col(product)), F.sum(_col(weight))
     return F.when(denominator != 0, F.try_divide(numerator, denominator))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from coursecat.operators.joins import join_facts
 from coursecat.operators.pinning import pin
 from coursecat.schemas import STAMP
 
@@ -43,21 +44,33 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = STAMP) -> Da
 
 
 def newest_values(df: DataFrame, key: str, columns: Sequence[str], stamp: str = STAMP) -> DataFrame:
-    """One row per key with ``columns`` taken from the key's newest row (``tie_order``)."""
-    return first_per_group(df, [key], tie_order(df, [key], stamp)).select(key, *columns)
+    """One row per key with ``columns`` taken from the key's newest row (``tie_order``).
+
+    Only these columns are read first: the smallest and the largest of their values
+    at the newest stamp, combined before the shuffle. Where the two differ, several
+    rows share that stamp, and only then are whole rows of such keys read to break the tie.
+    """
+    at, values = F.unix_micros(F.col(stamp).cast("timestamp")), [F.col(c) for c in columns]
+    low = F.min(F.struct(F.coalesce(-at, F.lit(2 ** 63 - 1)).alias("at"), F.struct(*values).alias("values")))
+    high = F.max(F.struct(F.coalesce(at, F.lit(-2 ** 63 + 1)).alias("at"), F.struct(*values).alias("values")))
+    picked = pin(df.groupBy(key).agg(low["values"].alias("_low"), high["values"].alias("_high")))
+    same = F.col("_low").eqNullSafe(F.col("_high"))
+    known, tied = picked.where(same).select(key, "_low.*"), picked.where(~same).select(F.col(key).alias("_tied"))
+    if tied.isEmpty():
+        return known
+    rows = df.join(tied, df[key].eqNullSafe(tied["_tied"]), "left_semi")
+    return known.unionByName(first_per_group(rows, [key], tie_order(df, [key], stamp)).select(key, *columns))
 
 
 def newest_attributes(df: DataFrame, key: str, columns: Sequence[str],
                       stamp: str = STAMP) -> DataFrame:
     """Overwrite ``columns`` on every row with the values of the key's newest row.
 
-    The newest row is picked per key first (partially limited before the
-    shuffle), then joined back on the key, so a key holding many rows is never
-    sorted whole in one window task. The picks are written out first: joined as a
-    plain table, they let adaptive execution split the rows of a hot key. A NULL in the newest row wins over older non-NULL values.
+    The newest values are picked per key first, then joined back on the key, so a
+    key holding many rows is never sorted whole in one window task. A NULL in the
+    newest row wins over older non-NULL values.
     """
     newest = newest_values(df, key, columns, stamp)
-    renamed = pin(newest.select(key, *[F.col(c).alias(f"_newest_{c}") for c in columns]))
-    joined = df.join(renamed, on=key, how="left")
+    joined = join_facts(df, newest.select(key, *[F.col(c).alias(f"_newest_{c}") for c in columns]), key)
     return joined.select(*[F.col(f"_newest_{c}").alias(c) if c in columns else F.col(c)
                            for c in df.columns])

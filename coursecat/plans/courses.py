@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from coursecat.functions.text import blank_to_null, to_day, to_decimal_number, to_whole_number
 from coursecat.operators.collect import empty_if_null, sorted_set
-from coursecat.operators.latest import first_per_group, newest_per_key
+from coursecat.operators.latest import first_per_group, newest_per_key, newest_values
 from coursecat.operators.pinning import pin
 from coursecat.schemas import CRN, STAMP
 
@@ -58,6 +58,11 @@ def latest_course_details(course_details: DataFrame) -> DataFrame:
     )
 
 
+def latest_attendance(course_details: DataFrame) -> DataFrame:
+    """The attendee count of each course's newest details row; long texts are read only to break ties."""
+    return newest_values(course_details, CRN, ["count_attendees"])
+
+
 def latest_training_area(training_areas: DataFrame) -> DataFrame:
     """One area per course: newest stamp, then smallest id as text (so "10" before "2")."""
     order = [F.col(STAMP).desc_nulls_last(), F.col("area_of_training_id").asc_nulls_first(),

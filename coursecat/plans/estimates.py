@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from coursecat.operators.pinning import pin
 from coursecat.plans.courses import latest_training_area
 from coursecat.plans.providers import provider_of_course
 from coursecat.plans.trainers import identified_trainers
@@ -24,8 +25,9 @@ def _approx_distinct(col: str):
 
 def approx_provider_reach(courses: DataFrame, trainers: DataFrame, course_runs: DataFrame) -> DataFrame:
     """Exact courses and estimated distinct trainers and runs per provider uen."""
-    provider = provider_of_course(courses).where(F.col("training_partner_uen").isNotNull()) \
-        .select(CRN, "training_partner_uen")
+    # Written out, so that the trainers and runs of a hot course can be split.
+    provider = pin(provider_of_course(courses).where(F.col("training_partner_uen").isNotNull())
+                   .select(CRN, "training_partner_uen"))
     courses_per = provider.groupBy("training_partner_uen").agg(F.count_distinct(CRN).alias("count_courses"))
     trainer_pairs = identified_trainers(trainers).select(CRN, "trainer_uuid")
     reach_trainers = (provider.join(trainer_pairs, on=CRN).groupBy("training_partner_uen")

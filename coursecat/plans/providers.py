@@ -5,32 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from coursecat.functions.stats import weighted_mean
-from coursecat.plans.courses import compact_courses, latest_course_details, typed_courses
+from coursecat.operators.joins import join_facts
+from coursecat.plans.courses import compact_courses, latest_attendance, typed_courses
 from coursecat.schemas import CRN, STAMP
 
 UEN, NAME = "training_partner_uen", "training_partner_name"
 
 
-def attach_attendance(courses: DataFrame, course_details: DataFrame) -> DataFrame:
-    """Each typed listing row with its course's latest attendee count (NULL when none)."""
-    listing = typed_courses(courses).select(
+def provider_listings(courses: DataFrame) -> DataFrame:
+    """Typed listing rows with what the provider model needs of them."""
+    return typed_courses(courses).select(
         CRN, UEN, NAME, "count_quality_respondents", "quality_rating_out_of_5",
         "course_fees_sgd", "course_created_date")
-    attendance = latest_course_details(course_details).select(CRN, "count_attendees")
-    return listing.join(attendance, on=CRN, how="left")
+
+
+def attach_attendance(courses: DataFrame, course_details: DataFrame) -> DataFrame:
+    """Each typed listing row with its course's latest attendee count (NULL when none)."""
+    return join_facts(provider_listings(courses), latest_attendance(course_details), CRN)
 
 
 def model_providers(courses: DataFrame, course_details: DataFrame) -> DataFrame:
-    """One row per (uen, name) over all stored listing rows; a renamed provider gets two."""
-    rows = attach_attendance(courses, course_details)
-    out = rows.groupBy(UEN, NAME).agg(
-        F.count_distinct(CRN).alias("count_courses"),
-        F.sum("count_attendees").alias("count_attendees"),
-        F.sum("count_quality_respondents").alias("count_quality_respondents"),
-        weighted_mean("quality_rating_out_of_5", "count_quality_respondents").alias("average_rating_out_of_5"),
-        F.avg("course_fees_sgd").alias("average_course_fees_sgd"),
-        F.min("course_created_date").alias("earliest_course_created_date"),
-        F.max("course_created_date").alias("latest_course_created_date"),
+    """One row per (uen, name) over all stored listing rows; a renamed provider gets two.
+
+    Every stored version of a course counts with the course's latest attendees. The
+    versions are summed up per provider and course before attendance is joined, so a
+    course with very many of them brings few rows to the join.
+    """
+    respondents, fees = F.col("count_quality_respondents"), F.col("course_fees_sgd")
+    listed = provider_listings(courses).groupBy(UEN, NAME, CRN).agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum(respondents).alias("_respondents"),
+        F.sum(respondents * F.col("quality_rating_out_of_5")).alias("_stars"),
+        F.sum(fees).alias("_fees"), F.count(fees).alias("_priced"),
+        F.min("course_created_date").alias("_earliest"), F.max("course_created_date").alias("_latest"))
+    out = join_facts(listed, latest_attendance(course_details), CRN).groupBy(UEN, NAME).agg(
+        F.count(CRN).alias("count_courses"),
+        F.sum(F.col("_versions") * F.col("count_attendees")).alias("count_attendees"),
+        F.sum("_respondents").alias("count_quality_respondents"),
+        weighted_mean("_stars", "_respondents").alias("average_rating_out_of_5"),
+        weighted_mean("_fees", "_priced").alias("average_course_fees_sgd"),
+        F.min("_earliest").alias("earliest_course_created_date"),
+        F.max("_latest").alias("latest_course_created_date"),
     )
     return out.orderBy(F.col("count_attendees").desc_nulls_last())
 

@@ -8,8 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from coursecat.operators.latest import first_per_group
-from coursecat.plans.courses import compact_courses, latest_course_details, latest_training_area
+from coursecat.operators.latest import first_per_group, newest_values
+from coursecat.operators.pinning import pin
+from coursecat.plans.courses import compact_courses, latest_attendance, latest_training_area
 from coursecat.schemas import CRN, STAMP
 
 AREA = ("area_of_training_id", "area_of_training_text")
@@ -18,16 +19,17 @@ AREA = ("area_of_training_id", "area_of_training_text")
 def area_of_training_summary(training_areas: DataFrame, courses: DataFrame,
                              course_runs: DataFrame, course_details: DataFrame) -> DataFrame:
     """Courses, runs, mean listed fee and total attendees per latest area of training."""
-    area = latest_training_area(training_areas).where(F.col(CRN).isNotNull())
-    fee = compact_courses(courses).select(CRN, "course_fees")
-    attendees = latest_course_details(course_details).select(CRN, "count_attendees")
+    area = pin(latest_training_area(training_areas).where(F.col(CRN).isNotNull()))
+    fee = newest_values(courses, CRN, ["course_fees"])
+    attendees = latest_attendance(course_details)
     per_course = area.join(fee, on=CRN, how="left").join(attendees, on=CRN, how="left")
     by_course = per_course.groupBy(*AREA).agg(
         F.count_distinct(CRN).alias("count_courses"),
         F.avg("course_fees").alias("average_course_fees_sgd"),
         F.sum("count_attendees").alias("total_attendees"),
     )
-    runs = course_runs.where(F.col("course_run_id").isNotNull()).select(CRN, "course_run_id").distinct()
+    # Both sides are plain tables, so the runs of a hot course can be split.
+    runs = course_runs.where(F.col("course_run_id").isNotNull()).select(CRN, "course_run_id")
     by_run = (area.join(runs, on=CRN, how="inner").groupBy(*AREA)
               .agg(F.count_distinct("course_run_id").alias("count_course_runs")))
     cond = [by_course[c].eqNullSafe(by_run[c]) for c in AREA]
@@ -41,7 +43,7 @@ def area_of_training_summary(training_areas: DataFrame, courses: DataFrame,
 def job_role_demand(job_roles: DataFrame, course_details: DataFrame) -> DataFrame:
     """Courses and their attendees per exact job role text; each course counts once."""
     pairs = job_roles.select("job_role", CRN).distinct()
-    attendees = latest_course_details(course_details).select(CRN, "count_attendees")
+    attendees = latest_attendance(course_details)
     return (pairs.join(attendees, on=CRN, how="left").groupBy("job_role")
             .agg(F.count(CRN).alias("count_courses"), F.sum("count_attendees").alias("total_attendees")))
 

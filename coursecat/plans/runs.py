@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from coursecat.operators.pinning import pin
 from coursecat.functions.address import ADDRESS_PARTS, address_key, complete_address
 from coursecat.functions.text import month_start, to_day
 from coursecat.operators.collect import blank_filled_set, empty_if_null
 from coursecat.operators.defaults import fill_defaults
+from coursecat.operators.joins import join_facts
 from coursecat.operators.latest import newest_per_key
 from coursecat.plans.courses import latest_training_area
 from coursecat.plans.providers import provider_of_course
@@ -109,9 +109,7 @@ def model_course_runs(course_runs: DataFrame, courses: DataFrame, training_areas
     provider = provider_of_course(courses).drop("course_fees")
     area = latest_training_area(training_areas)
     roster = run_roster(trainers)
-    # One table of facts per course, written out, so that the runs of a hot course can be split.
-    facts = pin(provider.join(area, on=CRN, how="full"))
-    out = (runs.join(facts, on=CRN, how="left")
+    out = (join_facts(runs, provider.join(area, on=CRN, how="full"), CRN)
            .join(roster, on=RUN, how="left")
            .withColumn("trainer_uuids", empty_if_null("trainer_uuids")))
     out = fill_defaults(out, {"count_trainers_with_info": 0})
@@ -129,7 +127,7 @@ def open_runs(course_runs: DataFrame, courses: DataFrame, as_of: dt.date | str)
         to_day("course_run_start_date").alias("course_run_start_date"),
         "course_run_training_mode", "course_intake_size")
     provider = provider_of_course(courses).select(CRN, "training_partner_name")
-    return (open_now.join(provider, on=CRN, how="left")
+    return (join_facts(open_now, provider, CRN, computed_rows=True)
             .select(RUN, CRN, "registration_end_date", "course_run_start_date",
                     "course_run_training_mode", "course_intake_size", "training_partner_name")
             .orderBy("registration_end_date", RUN))

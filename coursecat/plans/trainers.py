@@ -15,6 +15,7 @@ from coursecat.operators.pinning import pin
 from coursecat.functions.identity import age_label, birth_year
 from coursecat.functions.text import month_start, to_day
 from coursecat.operators.collect import blank_filled_set, empty_if_null
+from coursecat.operators.joins import join_facts
 from coursecat.operators.latest import newest_attributes, newest_values
 from coursecat.plans.courses import latest_training_area
 from coursecat.plans.providers import course_providers
@@ -69,16 +70,19 @@ def trainer_course_bridge(trainers: DataFrame, training_areas: DataFrame,
     pairs = identified_trainers(trainers).select(UUID, CRN).distinct()
     area = latest_training_area(training_areas)
     providers = course_providers(courses)
-    # One table of facts per course, written out, so that the trainers of a hot course can be split.
-    facts = pin(area.join(providers, on=CRN, how="full"))
-    return (pairs.join(facts, on=CRN, how="left")
+    return (join_facts(pairs, area.join(providers, on=CRN, how="full"), CRN, computed_rows=True)
             .select(UUID, CRN, AREA_ID, AREA_TEXT, UEN, NAME))
 
 
-def trainer_area_counts(bridge: DataFrame) -> DataFrame:
-    """Distinct courses per trainer and area, keeping a group for courses with no area."""
-    return bridge.groupBy(UUID, AREA_ID, AREA_TEXT).agg(
-        F.count_distinct(CRN).alias("count_by_area_of_training"))
+def trainer_courses(trainers: DataFrame) -> DataFrame:
+    """Distinct pairs of an identified trainer and a course taught, written out for the joins that read them."""
+    return pin(identified_trainers(trainers).select(UUID, CRN).distinct())
+
+
+def trainer_area_counts(taught: DataFrame, training_areas: DataFrame) -> DataFrame:
+    """Courses per trainer and area, keeping a group for courses with no area; ``taught`` has distinct pairs."""
+    return (join_facts(taught, latest_training_area(training_areas), CRN)
+            .groupBy(UUID, AREA_ID, AREA_TEXT).agg(F.count(CRN).alias("count_by_area_of_training")))
 
 
 def _area_struct():
@@ -114,19 +118,21 @@ def trainer_area_breakdown(area_counts: DataFrame) -> DataFrame:
     return trainer_area_summary(area_counts).select(UUID, "areas_of_training", "count_areas_of_training")
 
 
-def trainer_bridge_summary(bridge: DataFrame) -> DataFrame:
-    """Providers, provider count, course count and sorted courses per trainer."""
-    partner = F.struct(F.col(UEN).alias(UEN), F.col(NAME).alias(NAME))
-    return bridge.groupBy(UUID).agg(
-        F.sort_array(F.collect_set(partner)).alias("training_partners"),
-        F.count_distinct(UEN).alias("count_training_partners"),
-        F.count_distinct(CRN).alias("count_courses"),
-        F.sort_array(F.collect_set(CRN)).alias("course_reference_numbers"),
-    )
+def trainer_partners(taught: DataFrame, courses: DataFrame) -> DataFrame:
+    """The distinct providers of each trainer's courses, and the number of their uens."""
+    providers = course_providers(courses).groupBy(CRN).agg(
+        F.collect_set(F.struct(F.col(UEN).alias(UEN), F.col(NAME).alias(NAME))).alias("_partners"))
+    partners = (join_facts(taught, providers, CRN).select(UUID, F.explode_outer("_partners").alias("_partner")).distinct())
+    partner = F.when(F.col("_partner").isNull(), F.struct(F.lit(None).cast("string").alias(UEN), F.lit(None).cast("string").alias(NAME))
+                     ).otherwise(F.col("_partner"))
+    return partners.groupBy(UUID).agg(F.sort_array(F.collect_set(partner)).alias("training_partners"),
+                                      F.count_distinct(f"_partner.{UEN}").alias("count_training_partners"))
 
 
-def trainer_partners(bridge: DataFrame) -> DataFrame:
-    return trainer_bridge_summary(bridge).select(UUID, "training_partners", "count_training_partners")
+def courses_taught(taught: DataFrame) -> DataFrame:
+    """The number of each trainer's courses, and their sorted list."""
+    return taught.groupBy(UUID).agg(F.count(CRN).alias("count_courses"),
+                                    F.sort_array(F.collect_list(CRN)).alias("course_reference_numbers"))
 
 
 def with_birth_year_age(df: DataFrame, as_of: dt.date | str | Column,
@@ -158,10 +164,10 @@ def model_trainers(trainers: DataFrame, training_areas: DataFrame, courses: Data
     ``as_of`` may be a column expression over the trainer's uuid.
     """
     profile = with_birth_year_age(trainer_profile(trainers), as_of)
-    bridge = trainer_course_bridge(trainers, training_areas, courses)
-    by_bridge = trainer_bridge_summary(bridge)
-    by_area = trainer_area_summary(trainer_area_counts(bridge))
-    out = profile.join(by_bridge, on=UUID, how="left").join(by_area, on=UUID, how="left")
+    # Areas and providers are counted apart, so neither multiplies the rows of the other.
+    taught = trainer_courses(trainers)
+    out = (profile.join(courses_taught(taught), on=UUID, how="left").join(trainer_partners(taught, courses), on=UUID, how="left")
+           .join(trainer_area_summary(trainer_area_counts(taught, training_areas)), on=UUID, how="left"))
     partner_type = "struct<training_partner_uen:string,training_partner_name:string>"
     area_type = ("struct<area_of_training_id:string,area_of_training_text:string,"
                  "count_by_area_of_training:bigint>")

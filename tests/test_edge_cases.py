@@ -208,12 +208,14 @@ def test_weighted_rating_and_zero_denominator(spark):
 
 
 def test_primary_area_ties_and_null_area(spark):
-    bridge = spark.createDataFrame(
-        [("P1", f"C{i}", a, a) for i, a in enumerate(["2", "2", "10", "10"])]
-        + [("P2", f"D{i}", a, a) for i, a in enumerate([None, None, None, "2"])],
-        "trainer_uuid string, course_reference_number string, area_of_training_id string, area_of_training_text string")
+    areas = {**{f"C{i}": ("P1", a) for i, a in enumerate(["2", "2", "10", "10"])},
+             **{f"D{i}": ("P2", a) for i, a in enumerate([None, None, None, "2"])}}
+    taught = spark.createDataFrame([(who, crn) for crn, (who, _) in areas.items()],
+                                   "trainer_uuid string, course_reference_number string")
+    stored = table(spark, "training_areas", [
+        dict(course_reference_number=crn, area_of_training_id=a, area_of_training_text=a) for crn, (_, a) in areas.items() if a])
     got = {r.trainer_uuid: r.primary_area_of_training_id
-           for r in T.trainer_primary_area(T.trainer_area_counts(bridge)).collect()}
+           for r in T.trainer_primary_area(T.trainer_area_counts(taught, stored)).collect()}
     assert got == {"P1": "10", "P2": None}
 
 
