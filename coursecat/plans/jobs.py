@@ -12,14 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from coursecat.operators.defaults import stamp_snapshot
 from coursecat.operators.latest import newest_per_key
-from coursecat.operators.profile import compaction_counts
 from coursecat.operators.pinning import pin
 from coursecat.plans import courses as C
 from coursecat.plans import providers as P
@@ -30,7 +28,7 @@ from coursecat.plans.listing import LISTING_FLATTENERS, listing_document_rows, s
 from coursecat.plans.responses import quarantine_bad_responses
 from coursecat.plans.worklist import require_rows, source_row_check, worklist_keys
 from coursecat.schemas import CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES, STAMP, TableSpec
-from coursecat.sources.catalogue import MODELS, Catalogue
+from coursecat.sources.catalogue import BUCKET, MODELS, ROWS_PER_BUCKET, Catalogue
 from coursecat.sources.landing import detail_responses
 
 REPORT_SCHEMA = StructType([
@@ -66,39 +64,21 @@ def _ready(frame: DataFrame | None, failure: Exception | None) -> DataFrame:
     return frame
 
 
-def is_compacted(cat: Catalogue, spec: TableSpec) -> bool:
-    """True when the table holds exactly one row per key (a shuffle of key columns only)."""
-    try:
-        counts = compaction_counts(spec.name, cat.scan(spec.name), list(spec.key)).first()
-    except Exception:  # a missing or unreadable table is compacted in full later
-        return False
-    return counts is not None and counts["rows_before"] == counts["rows_after"]
-
-
-def merge_new_keys(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key of ``current`` when only the keys of ``new_rows`` can hold several rows.
-
-    Rows of other keys pass through untouched (a NULL-safe anti join against the
-    new keys); only the touched keys are shuffled and picked.
-    """
-    new_keys = new_rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
-    same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys])
-    untouched = current.join(new_keys, same, "left_anti")
-    touched = current.join(new_keys, same, "left_semi")
-    return untouched.unionByName(newest_per_key(touched, keys))
-
-
-def compact_table(cat: Catalogue, spec: TableSpec, new_rows: DataFrame | None = None) -> tuple[int, int]:
-    """Replace a raw table with its newest row per key; return rows before and after.
+def compact_table(cat: Catalogue, spec: TableSpec) -> tuple[int, int]:
+    """Bring a raw table to its newest row per key; return rows before and after.
 
-    ``new_rows``, when given, are the rows just appended to a table that was
-    compacted before the append, so only their keys need a new pick.
+    Once a table has been compacted, only the folders that got rows since are read,
+    picked from and replaced. A table that has outgrown its folders is dealt out anew.
     """
-    current = cat.scan(spec.name)
-    before = current.count()
-    keys = list(spec.key)
-    merged = newest_per_key(current, keys) if new_rows is None else merge_new_keys(current, new_rows, keys)
-    cat.replace(spec.name, merged)
+    count = cat.buckets(spec.name)
+    stale, before = cat.stale_buckets(spec) if count else ([], cat.count(spec.name))
+    if not count or before > 4 * count * ROWS_PER_BUCKET:
+        cat.replace_compacted(spec, newest_per_key(cat.scan(spec.name), spec.key), rows=before)
+    elif stale:
+        touched = cat.scan_buckets(spec).where(F.col(BUCKET).isin(stale)).drop(BUCKET)
+        cat.replace_compacted(spec, newest_per_key(touched, spec.key))
+    else:
+        return before, before
     return before, cat.count(spec.name)
 
 
@@ -112,18 +92,15 @@ def _each_table(work: Callable[[TableSpec], object], specs: Iterable[TableSpec])
 def _append_and_compact(cat: Catalogue, specs: Iterable[TableSpec],
                         new_rows: Callable[[TableSpec], DataFrame | None]) -> DataFrame:
     def one(spec: TableSpec):
-        errors, appended = [], None
+        errors = []
         try:
             batch = new_rows(spec)
             if batch is not None:
-                compacted = is_compacted(cat, spec)
                 cat.append(spec.name, batch)
-                appended = batch if compacted else None
-        except Exception as exc:  # keep going: the table is still compacted, in full
+        except Exception as exc:  # keep going: the table is still compacted
             errors.append((spec.name, exc))
-            appended = None
         try:
-            before, after = compact_table(cat, spec, appended)
+            before, after = compact_table(cat, spec)
             return (spec.name, before, after), errors
         except Exception as exc:
             return None, errors + [(spec.name, exc)]

@@ -46,9 +46,13 @@ def page_base(start_row) -> Column:
     return (F.floor(c / PAGE_SIZE) * PAGE_SIZE).cast("bigint")
 
 
-def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFrame:
-    """Parsed usable pages. ``start_row=None`` starts each crawl at its smallest landed offset."""
-    pages = parsed_listing_pages(responses)
+def usable_pages(pages: DataFrame, start_row: int | None = 0) -> DataFrame:
+    """The pages that a paging run from ``start_row`` accepts, with all their columns.
+
+    ``pages`` has one row per answer: crawl_id, start_row, response_id, ``_good`` and
+    whatever is to be kept. ``start_row=None`` starts each crawl at its smallest landed offset.
+    """
+    columns = pages.columns
     if start_row is None:
         first = pages.groupBy("crawl_id").agg(page_base(F.min("start_row")).alias(_BASE))
         pages = pages.join(first, on="crawl_id")
@@ -59,10 +63,7 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
     aligned = aligned.withColumn(_IDX, ((F.col("start_row") - F.col(_BASE)) / PAGE_SIZE).cast("bigint"))
     # Several answers at one offset: the smallest response_id counts. The pages
     # feed the cut-off branches and the final filter, so they are computed once.
-    # Only the parsed groups of good pages travel and are stored, not the bodies.
-    narrow = aligned.select("crawl_id", "start_row", "response_id", "fetched_at", "n_groups", _IDX, "_good",
-                            F.when(F.col("_good"), F.col("_groups")).alias("_groups"))
-    pages = pin(first_per_group(narrow, ["crawl_id", "start_row"], [F.col("response_id").asc()]))
+    pages = pin(first_per_group(aligned, ["crawl_id", "start_row"], [F.col("response_id").asc()]))
 
     present = pages.select("crawl_id", _IDX, "_good")
     bad = present.where(~F.col("_good")).select("crawl_id", F.col(_IDX).alias(_CUT))
@@ -73,21 +74,34 @@ def usable_page_rows(responses: DataFrame, start_row: int | None = 0) -> DataFra
     cuts = (bad.unionByName(gaps.select("crawl_id", F.col(_IDX).alias(_CUT))).unionByName(first_missing)
             .groupBy("crawl_id").agg(F.min(_CUT).alias(_CUT)))
     usable = pages.join(cuts, on="crawl_id").where(F.col(_IDX) < F.col(_CUT))
-    return usable.drop(_CUT, _IDX)
+    return usable.select(*columns)
+
+
+PAGE_COLUMNS = ("crawl_id", "start_row", "response_id", "fetched_at", "n_groups", "_good")
+
+
+def pages_with_groups(responses: DataFrame) -> DataFrame:
+    """Listing answers with the parsed groups of good pages, without the bodies."""
+    return parsed_listing_pages(responses).select(*PAGE_COLUMNS, F.when(F.col("_good"), F.col("_groups")).alias("_groups"))
 
 
 def usable_listing_pages(responses: DataFrame, start_row: int | None = 0) -> DataFrame:
-    """Per crawl, the pages a paging run from ``start_row`` accepts."""
-    return usable_page_rows(responses, start_row).select("crawl_id", "start_row", "response_id", "n_groups")
+    """Per crawl, the pages a paging run from ``start_row`` accepts. No page content is stored on the way."""
+    return (usable_pages(parsed_listing_pages(responses).select(*PAGE_COLUMNS), start_row)
+            .select("crawl_id", "start_row", "response_id", "n_groups"))
 
 
 def listing_document_rows(responses: DataFrame, start_row: int | None = 0) -> DataFrame:
-    """One row per course group of the usable pages, with its first doc as VARIANT.
+    """One row per course group of the usable pages, with its first doc as VARIANT."""
+    return page_documents(usable_pages(pages_with_groups(responses), start_row))
+
+
+def page_documents(pages: DataFrame) -> DataFrame:
+    """One row per course group of pages with parsed groups, with its first doc as VARIANT.
 
     A group without a usable ``doclist.docs`` array reads as an empty doc; a
     group with an empty docs array gives no row; later docs are ignored.
     """
-    pages = usable_page_rows(responses, start_row)
     groups = pages.select("crawl_id", "start_row", "response_id", "fetched_at",
                           F.posexplode("_groups").alias("group_index", "_g"))
     docs = json_array("_g", "$.doclist.docs")

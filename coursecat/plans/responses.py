@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from coursecat.functions.json import is_object, json_array, member, with_parsed
-from coursecat.plans.listing import usable_page_rows
+from coursecat.plans.listing import usable_listing_pages
 from coursecat.schemas import CRN
 from coursecat.sources.landing import DETAIL, LISTING
 
@@ -29,7 +29,7 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
               .when((F.col("endpoint") == DETAIL) & member("_v", "$.data").isNull(), F.lit("no_data"))
               .when((F.col("endpoint") == LISTING) & (F.size(groups) == 0), F.lit("end_of_crawl")))
     checked = parsed.select(*QUARANTINE_COLUMNS[:-1], reason.alias("_reason"))
-    usable = usable_page_rows(responses, start_row=None).select("response_id", F.lit(True).alias("_usable"))
+    usable = usable_listing_pages(responses, start_row=None).select("response_id", F.lit(True).alias("_usable"))
     joined = checked.join(usable, on="response_id", how="left")
     after_stop = F.when((F.col("endpoint") == LISTING) & F.col("_usable").isNull(), F.lit("after_stop"))
     final = joined.withColumn("reason", F.coalesce(F.col("_reason"), after_stop))

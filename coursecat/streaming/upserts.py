@@ -10,14 +10,16 @@ micro-batch runs in ``foreachBatch``:
   batch gives the same table as one merge of everything, whatever the arrival
   order; a replayed batch only re-adds rows that collapse as exact repeats.
 * listing answers: usable pages depend on the whole crawl (a missing page stops
-  it), so each batch appends its answers to a landed log, re-derives the rows of
-  the crawls it touched from every answer landed so far, appends them to a
-  derived log under a new version, and rebuilds ``courses`` as the newest-row
-  compaction of the rows stored before the stream started plus, per crawl, the
-  rows of its newest version, which may be none.
+  it), so a batch can make pages of earlier ones usable. Every page is parsed once,
+  when it lands: what the cut-offs need of it and its course rows go to two logs.
+  Each batch works out the usable pages of its crawls from the first and merges the
+  rows of those that were not usable before into ``courses``. A third log tells
+  which pages are merged. Only where one of them no longer counts, since a page
+  before it failed or an older answer turned up, is ``courses`` built anew from the
+  rows stored before the stream started and those of all usable pages.
 
-Both logs are append-only: a replayed batch appends the same rows again, and
-those exact repeats collapse in page de-duplication and in compaction.
+All logs are append-only. A replayed batch adds repeats, which collapse, and pages
+count as merged only after their rows are in place.
 
 Progress lives in the streaming checkpoint, so a stopped stream resumes where it
 left off without loss or double counting.
@@ -30,8 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursecat.operators.latest import newest_per_key
 from coursecat.plans.detail import flatten_course_details, valid_detail_rows
-from coursecat.plans.jobs import is_compacted
-from coursecat.plans.listing import flatten_listing_courses, stamped_documents
+from coursecat.plans.jobs import compact_table
+from coursecat.operators.pinning import pin
+from coursecat.plans.listing import (
+    flatten_listing_courses, page_documents, pages_with_groups, stamped_documents, usable_pages,
+)
 from coursecat.schemas import COURSE_DETAILS, COURSES, CRN, RESPONSES, STAMP
 from coursecat.sources.catalogue import Catalogue
 from coursecat.sources.landing import DETAIL, LISTING
@@ -65,24 +70,11 @@ def detail_rows_of_batch(batch: DataFrame) -> DataFrame:
 def merge_detail_batch(cat: Catalogue, batch: DataFrame) -> None:
     """Upsert one batch of landed answers into ``course_details`` by the newest-row rule.
 
-    A table that already holds one row per key (checked by counting keys) is
-    merged key by key: rows of keys that the batch does not touch pass through
-    unsorted. Any other table is compacted whole, even if the batch has no valid
-    payload, so repeats that were stored or appended meanwhile never stay.
+    Rows are appended to the folders of their keys, and those folders are compacted,
+    together with any that others have appended to.
     """
-    rows = detail_rows_of_batch(batch)
-    current = cat.scan(COURSE_DETAILS.name)
-    if not is_compacted(cat, COURSE_DETAILS):
-        merged = newest_per_key(current.unionByName(rows), [CRN])
-    elif rows.isEmpty():
-        return
-    else:
-        keys = rows.select(F.col(CRN).alias("_key")).distinct()
-        same = current[CRN].eqNullSafe(keys["_key"])
-        untouched = current.join(keys, same, "left_anti")
-        touched = current.join(keys, same, "left_semi")
-        merged = untouched.unionByName(newest_per_key(touched.unionByName(rows), [CRN]))
-    cat.replace(COURSE_DETAILS.name, merged)
+    cat.append(COURSE_DETAILS.name, detail_rows_of_batch(batch))
+    compact_table(cat, COURSE_DETAILS)
 
 
 def stream_detail_upsert(spark: SparkSession, source_path: str, root: str, checkpoint: str,
@@ -106,34 +98,48 @@ def derive_crawl_rows(answers: DataFrame) -> DataFrame:
     return flatten_listing_courses(stamped_documents(answers), keep=("crawl_id", STAMP)).select(*COURSES.columns, "crawl_id")
 
 
-def merge_listing_batch(cat: Catalogue, batch: DataFrame) -> None:
-    """Record one batch of listing answers and rebuild ``courses`` for the crawls it touched.
+PAGE_KEY = ("crawl_id", "start_row", "response_id")
 
-    Every merge writes the rows of its crawls under a new version and then notes
-    the version of each crawl, also where nothing is left of it. Versions count up
-    from what is stored, so a stream that starts over supersedes older rows.
-    """
+
+def stamped_usable_pages(pages: DataFrame) -> DataFrame:
+    """Keys of the usable pages of every crawl, with the crawl's first fetch time."""
+    stamps = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias(STAMP))
+    return usable_pages(pages, start_row=None).select(*PAGE_KEY).join(stamps, "crawl_id").select(*PAGE_KEY, STAMP)
+
+
+def merge_listing_batch(cat: Catalogue, batch: DataFrame) -> None:
+    """Parse one batch of listing answers and merge the pages that it makes usable into ``courses``."""
     spark = cat.spark
-    listing = batch.where(F.col("endpoint") == LISTING)
-    if listing.isEmpty():
+    landed = pin(pages_with_groups(batch.where(F.col("endpoint") == LISTING)))
+    if landed.isEmpty():
         return
-    listing.write.mode("append").parquet(_state(cat, "listing_landed"))
-    landed = spark.read.schema(RESPONSES.schema).parquet(_state(cat, "listing_landed"))
-    touched = listing.select("crawl_id").distinct()
-    derived = derive_crawl_rows(landed.join(touched, on="crawl_id", how="left_semi"))
-    notes = _state(cat, "listing_versions")
-    fs, path = cat._fs(notes)
-    versions = "crawl_id string, version bigint"
-    stored = spark.read.schema(versions).parquet(notes).agg(F.max("version")).first()[0] if fs.exists(path) else None
-    tag = F.lit((stored or 0) + 1).cast("bigint").alias("version")
-    derived.select("*", tag).write.mode("append").parquet(_state(cat, "listing_derived"))
-    touched.select("crawl_id", tag).write.mode("append").parquet(notes)
-
-    base = spark.read.schema(COURSES.schema).parquet(_state(cat, "courses_base"))
-    every = spark.read.schema(COURSES.ddl + ", crawl_id string, version bigint").parquet(_state(cat, "listing_derived"))
-    newest = spark.read.schema(versions).parquet(notes).groupBy("crawl_id").agg(F.max("version").alias("version"))
-    current = every.join(newest, on=["crawl_id", "version"], how="left_semi").drop("crawl_id", "version")
-    cat.replace(COURSES.name, newest_per_key(base.unionByName(current), [CRN]))
+    landed.drop("_groups").write.mode("append").parquet(_state(cat, "listing_pages"))
+    (flatten_listing_courses(page_documents(landed.where("_good")), keep=PAGE_KEY)
+     .write.mode("append").parquet(_state(cat, "listing_rows")))
+    pages, rows = (spark.read.parquet(_state(cat, name)).distinct() for name in ("listing_pages", "listing_rows"))
+    touched = landed.select("crawl_id").distinct()
+    usable = pin(stamped_usable_pages(pages.join(touched, "crawl_id", "left_semi")))
+
+    merged_path = _state(cat, "listing_merged")
+    fs, path = cat._fs(merged_path)
+    version, merged = 0, usable.limit(0)
+    if fs.exists(path):
+        every = spark.read.parquet(merged_path)
+        version = every.agg(F.max("version")).first()[0] or 0
+        merged = every.where(F.col("version") == version).join(touched, "crawl_id", "left_semi").drop("version")
+
+    def course_rows(of: DataFrame) -> DataFrame:
+        return rows.join(of, list(PAGE_KEY)).select(*COURSES.columns)
+
+    if merged.join(usable, [*PAGE_KEY, STAMP], "left_anti").isEmpty():
+        usable = pin(usable.join(merged, [*PAGE_KEY, STAMP], "left_anti"))
+        cat.append(COURSES.name, course_rows(usable))
+        compact_table(cat, COURSES)
+    else:
+        usable, version = pin(stamped_usable_pages(pages)), version + 1
+        base = spark.read.schema(COURSES.schema).parquet(_state(cat, "courses_base"))
+        cat.replace_compacted(COURSES, newest_per_key(base.unionByName(course_rows(usable)), [CRN]), rows=cat.count(COURSES.name))
+    usable.withColumn("version", F.lit(version)).write.mode("append").parquet(merged_path)
 
 
 def stream_listing_upsert(spark: SparkSession, source_path: str, root: str, checkpoint: str,

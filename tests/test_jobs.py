@@ -12,6 +12,7 @@ from coursecat.plans.detail import flatten_course_details, valid_detail_rows
 from coursecat.plans.responses import crawl_summary
 from coursecat.plans.worklist import EmptySourceTable
 from coursecat.schemas import COURSE_DETAILS, COURSES, CRN, DETAIL_TABLES, LISTING_TABLES, RAW_TABLES
+from coursecat.sources import catalogue
 from coursecat.sources.catalogue import MODELS, Catalogue
 from coursecat.sources.landing import read_responses
 from coursecat.streaming import monitor, upserts
@@ -200,7 +201,7 @@ def test_ingest_into_compacted_tables_equals_full_compaction(spark, warehouse):
               for name in ("course_details", "course_runs", "trainers")}
     responses = read_responses(spark, cat.path("api_responses"))
     stamp = responses.select(F.max("fetched_at")).first()[0]
-    assert all(jobs.is_compacted(cat, RAW_TABLES[name]) for name in before)
+    assert all(cat.stale_buckets(RAW_TABLES[name])[0] == [] for name in before)
     jobs.ingest_details(spark, warehouse, responses, stamp)
     listed = cat.scan("courses").select("course_reference_number").where(F.col("course_reference_number").isNotNull())
     payloads = valid_detail_rows(responses).join(listed.distinct(), "course_reference_number", "left_semi")
@@ -307,3 +308,52 @@ def test_stored_answers_are_kept_without_their_bodies(spark, warehouse, monkeypa
     jobs.listed_payloads(responses, cat.scan("courses").select(CRN).distinct())
     assert len(kept) == 2 and kept[1] == ["response_id", "fetched_at", "d"]
     assert not {"body", "_v", "_data"} & {c for columns in kept for c in columns}
+
+
+def files_of(cat, name):
+    """Path and time of writing of every data file, by folder."""
+    found = {}
+    for folder, _, names in os.walk(cat.path(name)):
+        for n in names:
+            if n.endswith(".parquet"):
+                found.setdefault(os.path.basename(folder), set()).add((n, os.stat(os.path.join(folder, n)).st_mtime_ns))
+    return found
+
+
+def test_ingest_of_one_course_leaves_other_folders_alone(spark, warehouse):
+    cat = Catalogue(spark, warehouse)
+    jobs.compact_raw_tables(spark, warehouse)
+    before = {spec.name: files_of(cat, spec.name) for spec in DETAIL_TABLES}
+    assert all(len(files) > 10 for files in before.values())
+    responses = read_responses(spark, cat.path("api_responses"))
+    listed = cat.scan("courses").select(CRN).distinct()
+    course = valid_detail_rows(responses).join(listed, CRN, "left_semi").agg(F.min(CRN)).first()[0]
+    only = responses.where(F.col(CRN) == course)
+    jobs.ingest_details(spark, warehouse, only, responses.select(F.max("fetched_at")).first()[0])
+    for name in ("course_details", "mode_of_trainings", "job_roles"):
+        after = files_of(cat, name)
+        changed = {folder for folder in after if after[folder] != before[name].get(folder)}
+        assert len(changed) <= 1 and set(before[name]) <= set(after)
+    assert cat.scan("course_details").where(F.col(CRN) == course).count() == 1
+
+
+def test_rows_appended_by_others_are_noticed(spark, warehouse):
+    cat = Catalogue(spark, warehouse)
+    jobs.compact_raw_tables(spark, warehouse)
+    whole = snapshot(cat, "languages")
+    cat.append("languages", cat.scan("languages").limit(3))
+    stale, rows = cat.stale_buckets(RAW_TABLES["languages"])
+    assert 1 <= len(stale) <= 3 and rows == len(whole) + 3
+    assert jobs.compact_table(cat, RAW_TABLES["languages"]) == (len(whole) + 3, len(whole))
+    assert snapshot(cat, "languages") == whole and cat.stale_buckets(RAW_TABLES["languages"])[0] == []
+
+
+def test_outgrown_tables_are_dealt_out_anew(spark, warehouse, monkeypatch):
+    cat = Catalogue(spark, warehouse)
+    jobs.compact_raw_tables(spark, warehouse)
+    whole = snapshot(cat, "trainers")
+    monkeypatch.setattr(catalogue, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(jobs, "ROWS_PER_BUCKET", 1)
+    jobs.compact_table(cat, RAW_TABLES["trainers"])
+    assert cat.buckets("trainers") == len(whole)
+    assert snapshot(cat, "trainers") == whole and cat.stale_buckets(RAW_TABLES["trainers"])[0] == []

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursecat.functions.text import to_decimal_number
+from coursecat.plans.listing import pages_with_groups
 from coursecat.schemas import COURSE_DETAILS, COURSES, RESPONSES
 from coursecat.sources.catalogue import Catalogue
 from coursecat.streaming import monitor, upserts
@@ -61,6 +62,26 @@ def test_replay_with_a_new_checkpoint_sees_new_pages(spark, store):
     assert courses(store) == ["A", "B"]
 
 
+def test_every_page_is_parsed_once(spark, store, monkeypatch):
+    """Pages land out of order over several batches; each is parsed when it lands, and courses follow."""
+    parsed = []
+
+    def counted(answers):
+        parsed.append(answers.count())
+        return pages_with_groups(answers)
+
+    monkeypatch.setattr(upserts, "pages_with_groups", counted)
+    folder = os.path.join(store.root, "landing")
+    for number, (offset, seen) in enumerate([(0, ["A0"]), (48, ["A0"]), (24, ["A0", "A24", "A48"]), (72, ["A0", "A24", "A48", "A72"])]):
+        land(spark, folder, page(number, offset, f"A{offset}"))
+        follow(spark, store, folder, "first")
+        assert courses(store) == seen
+    assert parsed == [1, 1, 1, 1]
+    land(spark, folder, page(-1, 24, "B24"))  # an answer with a smaller number replaces a merged one
+    follow(spark, store, folder, "first")
+    assert courses(store) == ["A0", "A48", "A72", "B24"]
+
+
 def test_detail_merge_leaves_one_row_per_key_without_valid_payloads(spark, store):
     row = [None] * len(COURSE_DETAILS.schema)
     names = COURSE_DETAILS.schema.names
