@@ -23,6 +23,7 @@ from coursecat.plans import jobs as J
 from coursecat.plans import listing as L
 from coursecat.plans import responses as A
 from coursecat.plans import worklist as W
+from coursecat.plans import provider_history
 from coursecat.plans import providers as P
 from coursecat.plans import reports as R
 from coursecat.plans import runs as U
@@ -217,6 +218,11 @@ def model_trainers(spark, root, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     return T.model_trainers(cat.scan("trainers"), cat.scan("training_areas"), cat.scan("courses"), as_of)
 
 
+def provider_model_history(spark, root) -> DataFrame:
+    cat = catalogue(spark, root)
+    return provider_history.provider_model_history(cat.scan("courses"), cat.scan("course_details"))
+
+
 def trainer_model_history(spark, root) -> DataFrame:
     cat = catalogue(spark, root)
     return H.trainer_model_history(cat.scan("trainers"), cat.scan("training_areas"), cat.scan("courses"))

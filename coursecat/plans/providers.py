@@ -12,11 +12,13 @@ from coursecat.schemas import CRN, STAMP
 UEN, NAME = "training_partner_uen", "training_partner_name"
 
 
+# What the provider model needs of a typed listing row, besides the course.
+LISTING_FACTS = (UEN, NAME, "count_quality_respondents", "quality_rating_out_of_5", "course_fees_sgd", "course_created_date")
+
+
 def provider_listings(courses: DataFrame) -> DataFrame:
     """Typed listing rows with what the provider model needs of them."""
-    return typed_courses(courses).select(
-        CRN, UEN, NAME, "count_quality_respondents", "quality_rating_out_of_5",
-        "course_fees_sgd", "course_created_date")
+    return typed_courses(courses).select(CRN, *LISTING_FACTS)
 
 
 def attach_attendance(courses: DataFrame, course_details: DataFrame) -> DataFrame:
