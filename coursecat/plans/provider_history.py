@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from coursecat.functions.stats import weighted_mean
 from coursecat.operators.latest import first_per_group, newest_values, tie_order
 from coursecat.plans.courses import typed_courses
+from coursecat.plans.history import crawl_stamps, first_crawl
 from coursecat.plans.providers import LISTING_FACTS, NAME, UEN
-from coursecat.schemas import CRN, STAMP
+from coursecat.schemas import CRN
 
 
 def provider_model_history(courses: DataFrame, course_details: DataFrame) -> DataFrame:
@@ -20,10 +21,8 @@ def provider_model_history(courses: DataFrame, course_details: DataFrame) -> Dat
     crawls in which nothing about it changes, the spans of a provider are summed up,
     and only these sums are spread over their crawls.
     """
-    # One entry per crawl.
-    found = courses.where(F.col(STAMP).isNotNull()).agg(F.sort_array(F.collect_set(STAMP).cast("array<string>"))).first()[0]
-    stamps = F.array(*map(F.lit, found)).cast("array<timestamp_ntz>")
-    first = F.greatest(F.lit(1), F.size(F.filter(stamps, lambda at: at <= F.col(STAMP)))).alias("_from")
+    stamps = crawl_stamps(courses)
+    first = first_crawl(stamps).alias("_from")
 
     listed = courses.select("*", first)
     listed = first_per_group(listed, [CRN, "_from"], tie_order(listed, [CRN, "_from"]))

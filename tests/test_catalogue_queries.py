@@ -71,7 +71,8 @@ def test_every_snapshot_equals_the_model_of_its_rows(spark, folder):
     history = spark.createDataFrame(*(lambda df: (df.collect(), df.schema))(entrypoints.trainer_model_history(spark, folder)))
     stamps = sorted(r[0] for r in tables[2].select(STAMP).distinct().collect() if r[0])
     assert {r[0] for r in history.select("snapshot_at").distinct().collect()} <= set(stamps)
-    for at, until in [(stamps[0], stamps[1]), (stamps[-1], None)]:
+    middle = len(stamps) // 2
+    for at, until in [(stamps[0], stamps[1]), (stamps[middle], stamps[middle + 1]), (stamps[-1], None)]:
         rows = [t.where(F.col(STAMP) < F.lit(until)) if until else t for t in tables]
         assert rows_of(history.where(F.col("snapshot_at") == F.lit(at)).drop("snapshot_at")) \
             == rows_of(model_trainers(*rows, as_of=at.date()))
