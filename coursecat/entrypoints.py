@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursecat.operators import profile
 from coursecat.operators.latest import newest_per_key
+from coursecat.plans import access, alternatives, preview
 from coursecat.plans import checks as K
 from coursecat.plans import courses as C
 from coursecat.plans import detail as D
@@ -103,6 +104,11 @@ def search_courses(spark, root, query: str = "data analysis", k: int = 10) -> Da
     return S.search_courses(cat.scan("courses"), cat.scan("course_details"), query, k)
 
 
+def course_alternatives(spark, root, k: int = 5) -> DataFrame:
+    cat = catalogue(spark, root)
+    return alternatives.course_alternatives(cat.scan("courses"), cat.scan("job_roles"), k)
+
+
 # ---- providers -------------------------------------------------------------
 def attach_attendance(spark, root) -> DataFrame:
     cat = catalogue(spark, root)
@@ -169,6 +175,11 @@ def ungeocoded_postal_codes(spark, root) -> DataFrame:
     return U.ungeocoded_postal_codes(cat.scan("course_runs"), cat.addresses())
 
 
+def training_access(spark, root, radius_km: float = 2.0) -> DataFrame:
+    cat = catalogue(spark, root)
+    return access.training_access(cat.addresses(), cat.scan("course_runs"), radius_km)
+
+
 def address_key_collisions(spark, root) -> DataFrame:
     return U.address_key_collisions(catalogue(spark, root).scan("course_runs"))
 
@@ -264,6 +275,10 @@ def check_models(spark, root, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame
     return K.check_models(J.model_frames(catalogue(spark, root), as_of))
 
 
+def preview_backfill(spark, root, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return preview.preview_backfill(catalogue(spark, root), responses(spark, root), as_of)
+
+
 def delisted_courses(spark, root) -> DataFrame:
     return R.delisted_courses(catalogue(spark, root).scan("courses"))
 

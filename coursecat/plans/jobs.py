@@ -190,15 +190,19 @@ def compact_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_frames(cat: Catalogue, as_of: dt.date | str) -> dict[str, DataFrame]:
-    """The five models over the raw tables as they are; none reads another model."""
-    t = {name: cat.scan(name) for name in RAW_TABLES}
+    """The five models over the stored raw tables."""
+    return models_of({name: cat.scan(name) for name in RAW_TABLES}, cat.addresses(), as_of)
+
+
+def models_of(t: dict[str, DataFrame], addresses: DataFrame, as_of: dt.date | str) -> dict[str, DataFrame]:
+    """The five models over the given raw tables; none reads another model."""
     return {
         "courses": C.model_courses(t["courses"], t["training_areas"], t["languages"],
                                    t["featured_initiatives"], t["scheme_initiatives"],
                                    t["course_details"], t["mode_of_trainings"], t["job_roles"]),
         "course_runs": U.model_course_runs(t["course_runs"], t["courses"], t["training_areas"], t["trainers"]),
         "training_providers": P.model_providers(t["courses"], t["course_details"]),
-        "training_locations": U.model_locations(t["course_runs"], cat.addresses()),
+        "training_locations": U.model_locations(t["course_runs"], addresses),
         "trainers": T.model_trainers(t["trainers"], t["training_areas"], t["courses"], as_of),
     }
 

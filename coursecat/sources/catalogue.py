@@ -131,6 +131,15 @@ class Catalogue:
         staging, label = self._stage(lambda path: df.write.mode("errorifexists").parquet(path), name, namespace)
         self._swap(staging, self.path(name, namespace), label)
 
+    def replace_together(self, frames: dict[str, DataFrame], namespace: str) -> None:
+        """Write all tables of a namespace, then put them in the place of its last version in one move."""
+        def write(folder: str) -> None:
+            for name, df in frames.items():
+                df.write.parquet(f"{folder}/{name}.parquet")
+
+        staging, label = self._stage(write, "tables", namespace)
+        self._swap(staging, f"{self.root}/{namespace}", label)
+
     def replace_compacted(self, spec: TableSpec, df: DataFrame, rows: int | None = None) -> None:
         """Replace folders of a raw table by ``df``, which holds one row per key.
 
