@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from coursecat.operators.latest import newest_per_key
 from coursecat.operators.pinning import pin
 from coursecat.plans.detail import DETAIL_FLATTENERS
-from coursecat.plans.jobs import listed_payloads, models_of
+from coursecat.plans.jobs import TABLE_PARALLELISM, listed_payloads, models_of
 from coursecat.plans.listing import LISTING_FLATTENERS, stamped_documents
 from coursecat.plans.worklist import worklist_keys
 from coursecat.schemas import CRN, RAW_TABLES, STAMP
@@ -26,22 +28,29 @@ def preview_backfill(cat: Catalogue, responses: DataFrame, as_of: dt.date | str)
     Both sides are built from compacted raw tables. Neither these nor the stored models
     are changed. A changed row counts once as added and once as removed.
     """
-    stored = {name: pin(newest_per_key(cat.scan(name), spec.key)) for name, spec in RAW_TABLES.items()}
+    stored = dict(_at_once(lambda name: (name, pin(newest_per_key(cat.scan(name), RAW_TABLES[name].key))), RAW_TABLES))
     addresses = cat.addresses()
     old, new = (models_of(tables, addresses, as_of) for tables in (stored, backfilled_tables(stored, responses)))
-    return reduce(DataFrame.unionByName, [
-        compare_rows(old[name], new[name]).select(F.lit(name).alias("model_name"), "*") for name in old])
+    return reduce(DataFrame.unionByName, _at_once(
+        lambda name: compare_rows(old[name], new[name]).select(F.lit(name).alias("model_name"), "*"), old))
+
+
+def _at_once(work: Callable[[str], object], names: Iterable[str]) -> list:
+    """Results for independent tables, computed as Spark jobs side by side."""
+    with ThreadPoolExecutor(max_workers=TABLE_PARALLELISM) as pool:
+        return list(pool.map(work, names))
 
 
 def backfilled_tables(stored: dict[str, DataFrame], responses: DataFrame) -> dict[str, DataFrame]:
     """The raw tables as a backfill of ``responses`` would leave them, given their newest rows."""
     def updated(flatteners, source: DataFrame) -> dict[str, DataFrame]:
-        out = {}
-        for name, flatten in flatteners.items():
+        def one(name: str) -> tuple[str, DataFrame]:
             spec = RAW_TABLES[name]
-            rows = flatten(source, keep=(STAMP,)).select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-            out[name] = pin(newest_per_key(stored[name].unionByName(rows), spec.key))
-        return out
+            rows = flatteners[name](source, keep=(STAMP,))
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+            return name, pin(newest_per_key(stored[name].unionByName(rows), spec.key))
+
+        return dict(_at_once(one, flatteners))
 
     tables = updated(LISTING_FLATTENERS, pin(stamped_documents(responses)))
     listed = worklist_keys(tables["courses"]).where(F.col(CRN).isNotNull())
@@ -66,7 +75,8 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     def summed(df: DataFrame) -> DataFrame:
         return df.groupBy("_rest", *numbers).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
 
-    rows = pin(summed(counted(old, 0).unionByName(counted(new, 1))))
+    # Each side is summed up by itself first, which also spares the models their final sort.
+    rows = pin(summed(summed(counted(old, 0)).unionByName(summed(counted(new, 1)))))
     both = F.least("_old", "_new")
     left = rows.select("_rest", *numbers, (F.col("_old") - both).alias("_old"), (F.col("_new") - both).alias("_new"))
     left = left.where((F.col("_old") > 0) | (F.col("_new") > 0))

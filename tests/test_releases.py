@@ -51,6 +51,7 @@ def test_release_equals_the_models_but_for_trainers(spark, cat, executed_plans):
     assert rows_of(released["course_runs"]) == sorted((tuple(map(normalise, r.values())) for r in runs), key=repr)
 
 
+@pytest.mark.parametrize("cat", ["odd"], indirect=True)
 def test_secrets_decide_the_keys(spark, cat):
     def keys(secret):
         return {r[0] for r in release.publish_dataset(spark, cat.root, secret).select("trainer_key").collect()}
@@ -63,6 +64,7 @@ def test_secrets_decide_the_keys(spark, cat):
         release.publish_dataset(spark, cat.root, "")
 
 
+@pytest.mark.parametrize("cat", ["odd"], indirect=True)
 def test_preview_tells_what_a_backfill_does(spark, cat):
     def counts():
         return {r.model_name: tuple(r)[1:] for r in entrypoints.preview_backfill(spark, cat.root, DAY).collect()}
