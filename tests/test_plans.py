@@ -18,7 +18,7 @@ QUERIES = [name for name, fn in inspect.getmembers(entrypoints, inspect.isfuncti
 SINGLE_PARTITION_OK = {
     "assign_detail_batches", "detail_worklist", "compaction_report", "raw_key_duplicates",
     "source_row_check", "delisted_courses", "listing_snapshot_growth", "trainer_model_history", "provider_model_history", "check_models",
-    "search_courses",
+    "search_courses", "preview_backfill",
 }
 
 
