@@ -35,6 +35,44 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+@contextmanager
+def finished_queries(spark):
+    """Collects what Spark recorded of all queries that run inside ``with``.
+
+    Queries are told apart by their ids, since Spark forgets the oldest ones of a long session.
+    """
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    before, found = store.executionsList().lastOption(), []
+    newest = before.get().executionId() if before.isDefined() else -1
+    yield found
+    bus.waitUntilEmpty()
+    runs = store.executionsList().reverseIterator()
+    while runs.hasNext() and (run := runs.next()).executionId() > newest:
+        found.append(run)
+
+
+@pytest.fixture()
+def joined_rows(spark):
+    """Collects the number of rows that each join makes inside ``with``."""
+    @contextmanager
+    def watch():
+        store, counts = spark._jsparkSession.sharedState().statusStore(), []
+        with finished_queries(spark) as runs:
+            yield counts
+        for run in runs:
+            values, nodes = store.executionMetrics(run.executionId()), store.planGraph(run.executionId()).allNodes().iterator()
+            while nodes.hasNext():
+                node = nodes.next()
+                metrics = node.metrics().iterator()
+                while "Join" in node.name() and metrics.hasNext():
+                    metric = metrics.next()
+                    if metric.name() == "number of output rows" and values.contains(metric.accumulatorId()):
+                        counts.append(int(values.apply(metric.accumulatorId()).replace(",", "")))
+
+    return watch
+
+
 @pytest.fixture()
 def executed_plans(spark):
     """Collects the final plans of all queries that run inside ``with``, where joins split hot keys early.
@@ -53,15 +91,13 @@ def executed_plans(spark):
             "spark.sql.files.openCostInBytes": "1",
         }
         before = {key: spark.conf.get(key, None) for key in settings}
-        store = spark._jsparkSession.sharedState().statusStore()
-        seen, plans = store.executionsCount(), []
+        plans = []
         for key, value in settings.items():
             spark.conf.set(key, value)
         try:
-            yield plans
-            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            runs = store.executionsList(int(seen), 10_000)
-            plans.extend(runs.apply(k).physicalPlanDescription() for k in range(runs.size()))
+            with finished_queries(spark) as runs:
+                yield plans
+            plans.extend(run.physicalPlanDescription() for run in reversed(runs))
         finally:
             for key, value in before.items():
                 spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
